@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,47 @@ def with_overall(df: DataFrame, *aggs: Column) -> DataFrame:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, NULL when either is NULL or ``den`` is 0."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def count_below(
+    df: DataFrame, groups: list[str], value: str, below: str = "below", size: str = "group_size"
+) -> DataFrame:
+    """Add, per row, how many rows of its group have a strictly smaller ``value``.
+
+    ``rank()`` over the group ordered by value (NULLs last) is one plus the
+    number of strictly smaller values, ties sharing a rank; ``size`` is the
+    number of non-null values in the group.  Both come from one window
+    partitioning, so the input is shuffled once and never joined to itself.
+    Rows with a NULL ``value`` get NULL in both columns.
+    """
+    part = Window.partitionBy(*groups)
+    ordered = part.orderBy(F.asc_nulls_last(value))
+    present = F.col(value).isNotNull()
+    return df.withColumn(below, F.when(present, F.rank().over(ordered) - 1)).withColumn(
+        size, F.when(present, F.count(value).over(part))
+    )
+
+
+def exact_quantiles(
+    df: DataFrame, groups: list[str], value: str, probs: list[float], out: str = "q"
+) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at position ``(n - 1) * p``.
+
+    Values are first counted per distinct value (a partial aggregate), and
+    the percentile runs over those weighted distinct values, so a group's
+    buffer grows with its distinct values rather than its rows.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
+    return counts.groupBy(*groups).agg(
+        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs]), F.col("__c")).alias(out)
+    )
