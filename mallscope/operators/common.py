@@ -13,8 +13,17 @@ def with_overall(df: DataFrame, *aggs: Column) -> DataFrame:
     exactly one row), computed with a partial aggregate per task and then
     broadcast, so no all-rows window funnels the table into one partition.
     """
-    overall = df.agg(*aggs)
-    return df.crossJoin(F.broadcast(overall))
+    return attach_single_row(df, df.agg(*aggs))
+
+
+def attach_single_row(df: DataFrame, single_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    Callers pass only tables that have exactly one row by construction (an
+    aggregate without grouping), so the broadcast side has a fixed size and
+    the join multiplies nothing.
+    """
+    return df.crossJoin(F.broadcast(single_row))
 
 
 def ratio(num: Column, den: Column) -> Column:

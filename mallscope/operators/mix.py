@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.operators.common import ratio
+from mallscope.operators.common import attach_single_row, ratio
 from mallscope.operators.stores import ANCHOR_MIN_GLA
 
 # Mix rules: (rule, lower bound, upper bound); None means unbounded.
@@ -71,7 +71,7 @@ def category_mix_gap(stores: DataFrame, level: str = "bl1_label") -> DataFrame:
         "mall_id", level, (F.col("cat_gla") / F.col("mall_gla")).alias("share")
     )
     cats = counted.agg(F.array_sort(F.collect_set(level)).alias("__cats"))
-    grid = per_mall.select("mall_id").crossJoin(F.broadcast(cats)).select(
+    grid = attach_single_row(per_mall.select("mall_id"), cats).select(
         "mall_id", F.explode("__cats").alias(level)
     )
     filled = grid.join(shares, ["mall_id", level], "left").select(
@@ -79,7 +79,7 @@ def category_mix_gap(stores: DataFrame, level: str = "bl1_label") -> DataFrame:
     )
     totals = filled.groupBy(level).agg(F.sum("gla_share").alias("__sum"))
     n_malls = per_mall.agg(F.count(F.lit(1)).alias("__malls"))
-    out = filled.join(totals, level).crossJoin(F.broadcast(n_malls))
+    out = attach_single_row(filled.join(totals, level), n_malls)
     peer = F.when(F.col("__malls") > 1, (F.col("__sum") - F.col("gla_share")) / (F.col("__malls") - 1))
     return out.select("mall_id", level, "gla_share", peer.alias("peer_share")).withColumn(
         "gap", F.col("gla_share") - F.col("peer_share")
