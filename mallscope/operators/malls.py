@@ -325,5 +325,6 @@ def store_blocks(dim_blocks: DataFrame, store_code) -> DataFrame:
     column (for a store chosen by another query), which is broadcast.
     """
     if isinstance(store_code, DataFrame):
-        return dim_blocks.join(F.broadcast(store_code.select("store_code")), "store_code", "left_semi")
+        chosen = F.broadcast(store_code.select("store_code"))
+        return dim_blocks.join(chosen, "store_code", "left_semi").select(*dim_blocks.columns)
     return dim_blocks.where(F.col("store_code") == F.lit(store_code))
