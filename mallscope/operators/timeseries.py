@@ -133,7 +133,7 @@ def acf_pacf(
     pacf = per_series.select(
         *series_keys, F.posexplode(F.expr(_DURBIN_LEVINSON)).alias("lag", "pacf")
     )
-    out = acf.join(pacf, [*series_keys, "lag"]).select(
-        *keys, "lag", "acf", "pacf", "acf_band", "pacf_band"
+    # A series without variance has no acf beyond lag 0, and so no pacf.
+    return acf.join(pacf, [*series_keys, "lag"]).select(
+        *keys, "lag", "acf", F.when(F.col("acf").isNotNull(), F.col("pacf")).alias("pacf"), "acf_band", "pacf_band"
     )
-    return out
