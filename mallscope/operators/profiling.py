@@ -231,42 +231,79 @@ RELATIONS = (
 )
 
 
+def _key_counts(df: DataFrame, columns: list[str], tag: str) -> DataFrame:
+    """``(column, k, n)``: rows per value of each listed column, in one pass over ``df``.
+
+    The columns are stacked into (column, value) pairs and counted with one
+    aggregate, aggregated map-side, so a table with several foreign keys is
+    scanned and shuffled once however many relations it takes part in.
+    """
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias(tag), F.col(c).cast("bigint").alias("k")) for c in columns])
+        ).alias("e")
+    ).select(f"e.{tag}", "e.k")
+    return stacked.groupBy(tag, "k").agg(F.count(F.lit(1)).alias("n"))
+
+
 def join_coverage(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
     """Matched, orphaned and NULL child keys, and repeated parent keys, per foreign key.
 
-    Both sides are first reduced to one row per key with a row count, so the
-    join runs between key sets, never between fact rows.
+    Child and parent tables are each reduced, in one stacked aggregate per
+    table, to one row per (column, key) with a row count; the relations are
+    then a join between key sets, never between fact rows.
     """
-    frames = []
+    parents: dict[str, list[str]] = {}
+    children: dict[str, list[str]] = {}
     for child, ccol, parent, pcol in relations:
-        pkeys = (
-            tables[parent].where(F.col(pcol).isNotNull())
-            .groupBy(F.col(pcol).alias("k"))
-            .agg(F.count(F.lit(1)).alias("__pc"))
-        )
-        pstats = pkeys.agg(
-            F.count(F.lit(1)).alias("parent_keys"), F.count_if(F.col("__pc") > 1).alias("repeated_parent_keys")
-        )
-        ckeys = tables[child].groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("__cc"))
-        matched = F.col("__pc").isNotNull()
-        cstats = ckeys.join(pkeys, "k", "left").agg(
-            F.sum("__cc").alias("child_rows"),
-            F.sum(F.when(F.col("k").isNull(), F.col("__cc")).otherwise(F.lit(0))).alias("null_keys"),
-            F.sum(F.when(matched, F.col("__cc")).otherwise(F.lit(0))).alias("matched_rows"),
-            F.sum(F.when(F.col("k").isNotNull() & ~matched, F.col("__cc")).otherwise(F.lit(0))).alias("orphan_rows"),
-            F.count_if(F.col("k").isNotNull() & ~matched).alias("orphan_keys"),
-        )
-        frames.append(
-            attach_single_row(cstats, pstats).select(
-                F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relation"),
-                *[
-                    F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                    for c in ("child_rows", "null_keys", "matched_rows", "orphan_rows", "orphan_keys",
-                              "parent_keys", "repeated_parent_keys")
-                ],
+        parents.setdefault(parent, [])
+        if pcol not in parents[parent]:
+            parents[parent].append(pcol)
+        children.setdefault(child, [])
+        if ccol not in children[child]:
+            children[child].append(ccol)
+    pkeys = _union_all(
+        [
+            _key_counts(tables[t], cols, "pcol").where(F.col("k").isNotNull()).select(
+                F.concat(F.lit(f"{t}."), F.col("pcol")).alias("parent"), "k", F.col("n").alias("pn")
             )
-        )
-    return _union_all(frames)
+            for t, cols in parents.items()
+        ]
+    )
+    ckeys = _union_all(
+        [
+            _key_counts(tables[t], cols, "ccol").select(
+                F.concat(F.lit(f"{t}."), F.col("ccol")).alias("child"), "k", F.col("n").alias("cn")
+            )
+            for t, cols in children.items()
+        ]
+    )
+    df_relations = tables[next(iter(tables))].sparkSession.createDataFrame(
+        [(f"{c}.{cc}", f"{p}.{pc}", f"{c}.{cc} -> {p}.{pc}") for c, cc, p, pc in relations],
+        "child string, parent string, relation string",
+    )
+    pstats = pkeys.groupBy("parent").agg(
+        F.count(F.lit(1)).alias("parent_keys"), F.count_if(F.col("pn") > 1).alias("repeated_parent_keys")
+    )
+    linked = ckeys.join(F.broadcast(df_relations), "child").join(pkeys, ["parent", "k"], "left")
+    matched = F.col("pn").isNotNull()
+    orphan = F.col("k").isNotNull() & ~matched
+    cstats = linked.groupBy("relation", "parent").agg(
+        F.sum("cn").alias("child_rows"),
+        F.sum(F.when(F.col("k").isNull(), F.col("cn")).otherwise(F.lit(0))).alias("null_keys"),
+        F.sum(F.when(matched, F.col("cn")).otherwise(F.lit(0))).alias("matched_rows"),
+        F.sum(F.when(orphan, F.col("cn")).otherwise(F.lit(0))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )
+    out = df_relations.join(cstats, ["relation", "parent"], "left").join(pstats, "parent", "left")
+    return out.select(
+        "relation",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("child_rows", "null_keys", "matched_rows", "orphan_rows", "orphan_keys",
+                      "parent_keys", "repeated_parent_keys")
+        ],
+    )
 
 
 def table_head(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.operators.common import count_below, exact_quantiles
-from mallscope.operators.stores import capture_rate_from, occupancy_cost_ratio, sales_per_sqm, store_dwell_from
+from mallscope.operators.common import count_below, exact_quantiles, ratio
 
 # Score components: (name, percentile group beyond the mall, sign applied to the value).
 COMPONENTS = (
@@ -25,13 +24,26 @@ DEFAULT_WEIGHTS = {name: 0.2 for name, _, _ in COMPONENTS}
 
 
 def store_components(stores: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Store master rows with the five score inputs as columns."""
+    """Store master rows with the five score inputs as columns.
+
+    Sales per m2 and cost ratio are expressions over the store row; capture
+    rate and dwell time come from the same store-grain traffic aggregate the
+    master was built from, joined once.
+    """
     keys = ["mall_id", "store_code"]
+    kpis = traffic.select(
+        *keys,
+        F.when(F.col("cap_window_flow") != 0, ratio(F.col("cap_people_in"), F.col("cap_window_flow"))).alias(
+            "capture_rate"
+        ),
+        F.when(F.col("visitors") > 0, F.col("dwell_weight") / F.col("visitors")).alias("weighted_dwell_time"),
+    )
     return (
-        stores.join(sales_per_sqm(stores).drop("cur_code"), keys, "left")
-        .join(occupancy_cost_ratio(stores).drop("cur_code"), keys, "left")
-        .join(capture_rate_from(traffic).select(*keys, "capture_rate"), keys, "left")
-        .join(store_dwell_from(traffic).select(*keys, "weighted_dwell_time"), keys, "left")
+        stores.join(kpis, keys, "left")
+        .withColumn("sales_per_sqm", F.when(F.col("gla") > 0, ratio(F.col("sales_r12m"), F.col("gla"))))
+        .withColumn(
+            "ocr", F.when(F.col("sales_r12m") != 0, ratio(F.col("total_costs_r12m"), F.col("sales_r12m")))
+        )
     )
 
 

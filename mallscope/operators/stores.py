@@ -59,17 +59,23 @@ def store_traffic(fact_stores: DataFrame) -> DataFrame:
     (sums over rows with both counts, for capture rates), ``visitors`` and
     ``dwell_weight`` (entries and entry-weighted dwell over rows with
     positive entries and a dwell time).  Rows are reduced first to (mall,
-    store, day) and then to (mall, store); both steps aggregate map-side, so
-    a dominant mall does not make a hot task, and the fact table is scanned
-    and shuffled once for all store KPIs.
+    store, delivered date) and then to (mall, store); when the input is
+    clustered on (mall, store, date), as ``cleaned`` fact rows are, the first
+    level runs in the deduplication stage and only the store-level partials
+    are shuffled.  Both levels aggregate map-side, so a dominant mall does not
+    make a hot task, and the fact table is scanned and shuffled once for all
+    store KPIs.
     """
     dtype = fact_stores.schema["date"].dataType
     pin, flow = F.col("people_in"), F.col("people_window_flow")
     both = pin.isNotNull() & flow.isNotNull()
     dwell_ok = F.col("store_average_dwell_time").isNotNull() & pin.isNotNull() & (pin > 0)
+    # First level keyed by the date as delivered, so rows clustered on
+    # (mall, store, date) aggregate without another shuffle; the day itself
+    # is parsed on the reduced rows.
     per_day = (
         fact_stores.where(F.col("mall_id").isNotNull() & F.col("store_code").isNotNull())
-        .groupBy("mall_id", "store_code", parse_day_first(F.col("date"), dtype).alias("day"))
+        .groupBy("mall_id", "store_code", "date")
         .agg(
             F.sum(pin).alias("people_in"),
             F.sum(flow).alias("window_flow"),
@@ -79,10 +85,12 @@ def store_traffic(fact_stores: DataFrame) -> DataFrame:
             F.sum(F.when(dwell_ok, F.col("store_average_dwell_time") * pin)).alias("dwell_weight"),
         )
     )
+    # A store's distinct days are bounded by the calendar, so the day set is a
+    # small, mergeable buffer.
     return per_day.groupBy("mall_id", "store_code").agg(
         F.sum("people_in").alias("people_in"),
         F.sum("window_flow").alias("window_flow"),
-        F.count("day").alias("days"),
+        F.size(F.collect_set(parse_day_first(F.col("date"), dtype))).cast("bigint").alias("days"),
         F.sum("cap_people_in").cast("bigint").alias("cap_people_in"),
         F.sum("cap_window_flow").cast("bigint").alias("cap_window_flow"),
         F.sum("visitors").cast("bigint").alias("visitors"),

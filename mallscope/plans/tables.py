@@ -21,6 +21,14 @@ def raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> Dat
     return conform(read_raw(spark, root, table, fmt), table)
 
 
+# Fine-grained keys that fact rows are clustered on while being deduplicated:
+# every store report groups by mall and store (and date), so deduplication
+# and the first aggregation share one shuffle.
+CLUSTER_KEYS = {
+    "fact_stores": ("mall_id", "store_code", "date"),
+}
+
+
 def cleaned(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Raw extract conformed and deduplicated, as the cleaning job writes it."""
-    return clean(read_raw(spark, root, table, fmt), table)
+    return clean(read_raw(spark, root, table, fmt), table, CLUSTER_KEYS.get(table))
