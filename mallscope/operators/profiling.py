@@ -306,12 +306,14 @@ def join_coverage(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFram
     )
 
 
-def table_head(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+def table_head(df: DataFrame, order_by: list[str] | None = None, n: int = 5) -> DataFrame:
     """The first ``n`` rows in a stated order (ascending, NULLs first), with positions 1..n.
 
     ``orderBy(...).limit(n)`` is planned as a per-task top-n, so only n rows
-    per task are shuffled.
+    per task are shuffled.  Without ``order_by`` every column is used, which
+    makes the preview repeatable.
     """
+    order_by = list(order_by or df.columns)
     top = df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)
     w = Window.orderBy(*[F.asc_nulls_first(c) for c in order_by])
     return top.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)

@@ -137,3 +137,15 @@ def acf_pacf(
     return acf.join(pacf, [*series_keys, "lag"]).select(
         *keys, "lag", "acf", F.when(F.col("acf").isNotNull(), F.col("pacf")).alias("pacf"), "acf_band", "pacf_band"
     )
+
+
+def acf(df: DataFrame, time: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., lag, acf, band)``: autocorrelation with Bartlett bands."""
+    out = acf_pacf(df, time, value, keys)
+    return out.select(*keys, "lag", "acf", F.col("acf_band").alias("band"))
+
+
+def pacf(df: DataFrame, time: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., lag, pacf, band)``: partial autocorrelation with its band."""
+    out = acf_pacf(df, time, value, keys)
+    return out.select(*keys, "lag", "pacf", F.col("pacf_band").alias("band"))
