@@ -50,7 +50,9 @@ def count_below(
     number of strictly smaller values, ties sharing a rank; ``size`` is the
     number of non-null values in the group.  Both come from one window
     partitioning, so the input is shuffled once and never joined to itself.
-    Rows with a NULL ``value`` get NULL in both columns.
+    Each group is ordered within one task, so use it for groups of bounded
+    size (stores of one mall or category).  Rows with a NULL ``value`` get
+    NULL in both columns.
     """
     part = Window.partitionBy(*groups)
     ordered = part.orderBy(F.asc_nulls_last(value))

@@ -1,8 +1,8 @@
 """Composite store scores, underperformers and tenant suggestions.
 
-Percentiles are computed as "share of the group's other values strictly
-below", using :func:`mallscope.operators.common.count_below`, which orders
-distinct values per group instead of every row.
+Percentiles are "share of the group's other values strictly below", from
+``rank()`` windows partitioned by mall (and currency for sales), computed in
+one projection so the five components share one shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.operators.common import count_below, exact_quantiles, ratio
+from mallscope.operators.common import exact_quantiles, ratio
 
 # Score components: (name, percentile group beyond the mall, sign applied to the value).
 COMPONENTS = (
@@ -56,20 +56,24 @@ def store_score(components: DataFrame, weights: dict[str, float] | None = None)
     store has; ``parts`` counts them and ``score`` is NULL when none.
     """
     weights = weights or DEFAULT_WEIGHTS
-    scored = components
     num, den, parts = F.lit(0.0), F.lit(0.0), F.lit(0)
+    pcts = []
     for name, extra, sign in COMPONENTS:
-        value = f"__v_{name}"
-        scored = scored.withColumn(value, F.lit(sign) * F.col(name))
-        scored = count_below(scored, ["mall_id", *extra], value, below=f"__b_{name}", size=f"__m_{name}")
-        pct = F.when(
-            F.col(value).isNotNull(),
-            F.when(F.col(f"__m_{name}") > 1, F.col(f"__b_{name}") / (F.col(f"__m_{name}") - 1)).otherwise(F.lit(0.5)),
+        value = F.lit(sign) * F.col(name)
+        part = Window.partitionBy("mall_id", *extra)
+        below = F.rank().over(part.orderBy(F.asc_nulls_last(value))) - 1
+        m = F.count(F.col(name)).over(part)
+        pcts.append(
+            F.when(F.col(name).isNotNull(), F.when(m > 1, below / (m - 1)).otherwise(F.lit(0.5))).alias(f"__p_{name}")
         )
-        w = F.lit(float(weights[name]))
-        num = num + F.coalesce(w * pct, F.lit(0.0))
-        den = den + F.when(pct.isNotNull(), w).otherwise(F.lit(0.0))
-        parts = parts + F.when(pct.isNotNull(), 1).otherwise(0)
+    # All five percentiles in one projection: windows with the same
+    # partitioning share one shuffle and differ only in their sort.
+    scored = components.select("mall_id", "store_code", *pcts)
+    for name, _, _ in COMPONENTS:
+        p, w = F.col(f"__p_{name}"), F.lit(float(weights[name]))
+        num = num + F.coalesce(w * p, F.lit(0.0))
+        den = den + F.when(p.isNotNull(), w).otherwise(F.lit(0.0))
+        parts = parts + F.when(p.isNotNull(), 1).otherwise(0)
     return scored.select(
         "mall_id",
         "store_code",
@@ -110,14 +114,12 @@ def tenant_candidates(stores: DataFrame, scores: DataFrame, k: int = 5) -> DataF
     per_retailer = scored_rows.groupBy("retailer_code").agg(
         F.avg("score").alias("retailer_score"), F.count(F.lit(1)).alias("stores_elsewhere")
     )
-    # Global rank: 1 + retailers ahead by (score desc, code asc).
-    ranked = count_below(
-        per_retailer.withColumn("__key", F.struct(-F.col("retailer_score"), F.col("retailer_code"))),
-        [],
-        "__key",
-        below="__ahead",
-        size="__n",
-    ).select("retailer_code", "retailer_score", "stores_elsewhere", (F.col("__ahead") + 1).alias("grank"))
+    # Global rank of the retailers with a scored store.  The window spans the
+    # retailer dimension (one row per chain, a set that does not grow with
+    # the fact tables), after the scores have been reduced to it.
+    ranked = per_retailer.withColumn(
+        "grank", F.row_number().over(Window.orderBy(F.desc("retailer_score"), F.asc("retailer_code")))
+    )
     malls = stores.select("mall_id").distinct()
     present = (
         stores.where(F.col("retailer_code").isNotNull())
