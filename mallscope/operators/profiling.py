@@ -167,9 +167,10 @@ MEASURES = {
 def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFrame:
     """Missing share, moments, exact quartiles and 1.5 IQR outliers of each measure column.
 
-    Each table is stacked into ``(table, column, value)`` rows; moments come
-    from one aggregate, quartiles from exact percentiles over distinct-value
-    counts, and outliers from those counts joined to the per-column fences.
+    Each table is stacked into ``(table, column, value)`` rows and reduced
+    to one count per distinct value; moments (from weighted power sums),
+    exact quartiles (weighted percentiles) and outliers (counts against the
+    per-column fences) all read that reduced table.
     """
     long = _union_all(
         [
@@ -182,37 +183,37 @@ def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFram
             for t, cols in measures.items()
         ]
     )
-    moments = long.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("v").alias("__n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
+    # One aggregate over the stacked rows: a count per distinct value (NULL
+    # included), so every statistic below reads this reduced table.
+    counts = long.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("__c"))
+    present = F.col("v").isNotNull()
+    moments = counts.groupBy("table_name", "column_name").agg(
+        F.sum("__c").alias("rows"),
+        F.sum(F.when(present, F.col("__c")).otherwise(F.lit(0))).alias("__n"),
+        F.sum(F.col("v") * F.col("__c")).alias("__s1"),
+        F.sum(F.col("v") * F.col("v") * F.col("__c")).alias("__s2"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
+        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__c")).alias("__q"),
     )
-    counts = long.where(F.col("v").isNotNull()).groupBy("table_name", "column_name", "v").agg(
-        F.count(F.lit(1)).alias("__c")
-    )
-    quart = counts.groupBy("table_name", "column_name").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__c")).alias("__q")
-    ).select(
-        "table_name", "column_name",
+    n = F.col("__n")
+    mean = F.when(n > 0, F.col("__s1") / n)
+    var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col("__s2") - F.col("__s1") * F.col("__s1") / n) / (n - 1)))
+    stats = moments.select(
+        "table_name", "column_name", "rows", "__n", mean.alias("mean"), F.sqrt(var).alias("stddev"), "min", "max",
         F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     outside = (F.col("v") < F.col("q1") - 1.5 * iqr) | (F.col("v") > F.col("q3") + 1.5 * iqr)
-    outliers = counts.join(quart, ["table_name", "column_name"]).groupBy("table_name", "column_name").agg(
-        F.sum(F.when(outside, F.col("__c")).otherwise(F.lit(0))).alias("outliers")
-    )
-    return (
-        moments.join(quart, ["table_name", "column_name"], "left")
-        .join(outliers, ["table_name", "column_name"], "left")
-        .select(
-            "table_name", "column_name", "rows",
-            ((F.col("rows") - F.col("__n")) / F.col("rows")).alias("missing_share"),
-            "mean", "stddev", "min", "q1", "median", "q3", "max",
-            F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
-        )
+    fences = stats.select("table_name", "column_name", "q1", "q3")
+    outliers = counts.where(present).join(fences, ["table_name", "column_name"]).groupBy(
+        "table_name", "column_name"
+    ).agg(F.sum(F.when(outside, F.col("__c")).otherwise(F.lit(0))).alias("outliers"))
+    return stats.join(outliers, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "rows",
+        ((F.col("rows") - F.col("__n")) / F.col("rows")).alias("missing_share"),
+        "mean", "stddev", "min", "q1", "median", "q3", "max",
+        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +16,7 @@ from mallscope.schemas import TABLE_NAMES, column_names
 from mallscope.session import shared_dir
 from mallscope.sources.layers import new_version_id, publish_table, read_intermediate
 from mallscope.sources.raw import read_raw
-from mallscope.plans.tables import cleaned, raw
+from mallscope.plans.tables import CLUSTER_KEYS, cleaned, raw
 
 INTERMEDIATE_CONF = "spark.mallscope.intermediateDir"
 
@@ -57,22 +60,33 @@ def raw_to_intermediate(
 
     Each table is read, conformed by position (a wrong width fails before
     anything is written), deduplicated and published as a new complete
-    version; a stopped run leaves only invisible, incomplete versions, so a
-    rerun never doubles or loses rows.  Input and output counts are gathered
+    version (all seven share one version id); a stopped run leaves only
+    invisible, incomplete versions, so a rerun never doubles or loses rows.  Input and output counts are gathered
     with ``observe`` during the single write of each table, without extra
     scans.  Returns ``(table_name, rows_in, rows_out, duplicates_removed)``.
     """
     out_dir = out_dir or default_intermediate_dir(spark)
     version = new_version_id()
+    # Conforming is lazy but checks every table's width before any write.
     conformed = {t: cleaning.conform(read_raw(spark, raw_dir, t, fmt), t) for t in TABLE_NAMES}
-    counts = []
-    for table, df in conformed.items():
+
+    def publish(table: str) -> tuple[str, int, int, int]:
+        df = conformed[table]
         seen_in, seen_out = Observation(f"in_{table}"), Observation(f"out_{table}")
-        result = cleaning.drop_duplicate_rows(df.observe(seen_in, F.count(F.lit(1)).alias("n")))
-        result = result.observe(seen_out, F.count(F.lit(1)).alias("n"))
+        keys = CLUSTER_KEYS.get(table)
+        counted = df.observe(seen_in, F.count(F.lit(1)).alias("n"))
+        if keys:
+            counted = counted.repartition(*keys)
+        result = cleaning.drop_duplicate_rows(counted).observe(seen_out, F.count(F.lit(1)).alias("n"))
         publish_table(result, out_dir, table, version)
         rows_in, rows_out = int(seen_in.get["n"]), int(seen_out.get["n"])
-        counts.append((table, rows_in, rows_out, rows_in - rows_out))
+        return table, rows_in, rows_out, rows_in - rows_out
+
+    # The seven writes are independent Spark jobs; submitting them from
+    # threads lets small dimension tables run beside the fact tables.  The
+    # threads inherit the caller's job group, so cancelling it stops them all.
+    with ThreadPoolExecutor(max_workers=len(conformed)) as pool:
+        counts = list(pool.map(inheritable_thread_target(publish), conformed))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
