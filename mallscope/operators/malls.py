@@ -84,15 +84,20 @@ def total_gla_per_mall(dim_malls: DataFrame, dim_blocks: DataFrame) -> DataFrame
     return with_overall(labelled, F.avg("total_gla").alias("benchmark_gla"))
 
 
-def avg_footfall(fact_malls: DataFrame) -> DataFrame:
-    """``(mall_id, avg_people_in)``: mean of non-null footfall over the mall's rows."""
+def mall_traffic(fact_malls: DataFrame) -> DataFrame:
+    """``(mall_id, avg_people_in, avg_dwell_time)``: plain means over the mall's rows, in one aggregate."""
     return (
         fact_malls.where(F.col("mall_id").isNotNull())
         .groupBy("mall_id")
-        .agg(F.avg("people_in").alias("avg_people_in"))
+        .agg(F.avg("people_in").alias("avg_people_in"), F.avg("average_dwell_time").alias("avg_dwell_time"))
     )
 
 
+def avg_footfall(fact_malls: DataFrame) -> DataFrame:
+    """``(mall_id, avg_people_in)``: mean of non-null footfall over the mall's rows."""
+    return mall_traffic(fact_malls).select("mall_id", "avg_people_in")
+
+
 def avg_footfall_per_mall(fact_malls: DataFrame, dim_malls: DataFrame) -> DataFrame:
     """Mean daily footfall per mall with the unweighted all-mall benchmark."""
     per_mall = with_mall_label(avg_footfall(fact_malls), dim_malls)
@@ -103,11 +108,7 @@ def avg_footfall_per_mall(fact_malls: DataFrame, dim_malls: DataFrame) -> DataFr
 
 def avg_dwell(fact_malls: DataFrame) -> DataFrame:
     """``(mall_id, avg_dwell_time)``: plain mean, not weighted by sample size."""
-    return (
-        fact_malls.where(F.col("mall_id").isNotNull())
-        .groupBy("mall_id")
-        .agg(F.avg("average_dwell_time").alias("avg_dwell_time"))
-    )
+    return mall_traffic(fact_malls).select("mall_id", "avg_dwell_time")
 
 
 def avg_dwell_per_mall(fact_malls: DataFrame, dim_malls: DataFrame) -> DataFrame:
@@ -194,10 +195,7 @@ def mall_profile(dim_malls: DataFrame, dim_blocks: DataFrame, fact_malls: DataFr
         F.count_distinct("bl2_label").alias("nb_bl2"),
         F.count_distinct("bl3_label").alias("nb_bl3"),
     )
-    traffic = fact_malls.where(F.col("mall_id").isNotNull()).groupBy("mall_id").agg(
-        F.avg("people_in").alias("avg_people_in"),
-        F.avg("average_dwell_time").alias("avg_dwell_time"),
-    )
+    traffic = mall_traffic(fact_malls)
     joined = names.join(blocks, "mall_id", "full").join(traffic, "mall_id", "full")
     return joined.select(
         "mall_id",
@@ -225,14 +223,18 @@ def mall_comparison_report(
     """
     known = mall_names(dim_malls).select("mall_id")
     gla = total_gla(dim_blocks).join(known, "mall_id", "left_semi")
+    traffic = mall_traffic(fact_malls).select(
+        "mall_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("avg_footfall").alias("metric"), F.col("avg_people_in").alias("value")),
+                F.struct(F.lit("avg_dwell_time").alias("metric"), F.col("avg_dwell_time").alias("value")),
+            )
+        ).alias("m"),
+    ).select("m.metric", "mall_id", "m.value")
     parts = [
         gla.select(F.lit("total_gla").alias("metric"), "mall_id", F.col("total_gla").alias("value")),
-        avg_footfall(fact_malls).select(
-            F.lit("avg_footfall").alias("metric"), "mall_id", F.col("avg_people_in").alias("value")
-        ),
-        avg_dwell(fact_malls).select(
-            F.lit("avg_dwell_time").alias("metric"), "mall_id", F.col("avg_dwell_time").alias("value")
-        ),
+        traffic,
         retailers(dim_blocks).select(
             F.lit("nb_retailers").alias("metric"), "mall_id", F.col("nb_retailers").cast("double").alias("value")
         ),
