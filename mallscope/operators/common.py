@@ -42,24 +42,53 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def count_below(
-    df: DataFrame, groups: list[str], value: str, below: str = "below", size: str = "group_size"
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    below: str = "below",
+    size: str = "group_size",
+    ranges: int = 16,
 ) -> DataFrame:
     """Add, per row, how many rows of its group have a strictly smaller ``value``.
 
-    ``rank()`` over the group ordered by value (NULLs last) is one plus the
-    number of strictly smaller values, ties sharing a rank; ``size`` is the
-    number of non-null values in the group.  Both come from one window
-    partitioning, so the input is shuffled once and never joined to itself.
-    Each group is ordered within one task, so use it for groups of bounded
-    size (stores of one mall or category).  Rows with a NULL ``value`` get
-    NULL in both columns.
+    Exact, and safe when one group holds a large share of the rows:
+
+    1. rows are reduced to distinct ``(groups, value)`` counts, so ties
+       collapse to one row;
+    2. each group's distinct values are cut into ``ranges`` value ranges at
+       approximate quantiles (equal values always share a range);
+    3. per (group, range) totals, ordered by a window over the few ranges of
+       a group, give the rows in lower ranges;
+    4. a window partitioned by (group, range) adds the smaller values inside
+       the range.
+
+    So no task orders more than about 1/``ranges`` of a group's distinct
+    values, and the counts are joined back on ``(groups, value)``.  ``size``
+    is the number of non-null values in the group; rows with a NULL
+    ``value`` get NULL in both columns.
     """
-    part = Window.partitionBy(*groups)
-    ordered = part.orderBy(F.asc_nulls_last(value))
-    present = F.col(value).isNotNull()
-    return df.withColumn(below, F.when(present, F.rank().over(ordered) - 1)).withColumn(
-        size, F.when(present, F.count(value).over(part))
+    keys = [*groups, value]
+    distinct = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = distinct.groupBy(*groups).agg(F.percentile_approx(value, cuts, 1000).alias("__bounds"))
+    ranged = null_safe_join(distinct, bounds, groups) if groups else attach_single_row(distinct, bounds)
+    ranged = ranged.select(*keys, "__c", F.size(F.filter("__bounds", lambda b: b < F.col(value))).alias("__r"))
+    totals = ranged.groupBy(*groups, "__r").agg(F.sum("__c").alias("__rc"))
+    per_group = Window.partitionBy(*groups)
+    totals = totals.select(
+        *groups,
+        "__r",
+        F.coalesce(
+            F.sum("__rc").over(per_group.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__lower"),
+        F.sum("__rc").over(per_group).alias(size),
     )
+    in_range = Window.partitionBy(*groups, "__r").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    counted = ranged.select(*keys, "__r", F.coalesce(F.sum("__c").over(in_range), F.lit(0)).alias("__within"))
+    counted = null_safe_join(counted, totals, [*groups, "__r"]).select(
+        *keys, (F.col("__lower") + F.col("__within")).alias(below), size
+    )
+    return null_safe_join(df, counted, keys, "left")
 
 
 def exact_quantiles(

@@ -1,8 +1,9 @@
 """Composite store scores, underperformers and tenant suggestions.
 
 Percentiles are "share of the group's other values strictly below", from
-``rank()`` windows partitioned by mall (and currency for sales), computed in
-one projection so the five components share one shuffle.
+:func:`mallscope.operators.common.count_below`, which splits a large group
+(a mall holding many stores) into value ranges instead of ordering it in
+one task.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.operators.common import exact_quantiles, ratio
+from mallscope.operators.common import count_below, exact_quantiles, ratio
 
 # Score components: (name, percentile group beyond the mall, sign applied to the value).
 COMPONENTS = (
@@ -56,29 +57,40 @@ def store_score(components: DataFrame, weights: dict[str, float] | None = None)
     store has; ``parts`` counts them and ``score`` is NULL when none.
     """
     weights = weights or DEFAULT_WEIGHTS
-    num, den, parts = F.lit(0.0), F.lit(0.0), F.lit(0)
-    pcts = []
-    for name, extra, sign in COMPONENTS:
-        value = F.lit(sign) * F.col(name)
-        part = Window.partitionBy("mall_id", *extra)
-        below = F.rank().over(part.orderBy(F.asc_nulls_last(value))) - 1
-        m = F.count(F.col(name)).over(part)
-        pcts.append(
-            F.when(F.col(name).isNotNull(), F.when(m > 1, below / (m - 1)).otherwise(F.lit(0.5))).alias(f"__p_{name}")
-        )
-    # All five percentiles in one projection: windows with the same
-    # partitioning share one shuffle and differ only in their sort.
-    scored = components.select("mall_id", "store_code", *pcts)
-    for name, _, _ in COMPONENTS:
-        p, w = F.col(f"__p_{name}"), F.lit(float(weights[name]))
-        num = num + F.coalesce(w * p, F.lit(0.0))
-        den = den + F.when(p.isNotNull(), w).otherwise(F.lit(0.0))
-        parts = parts + F.when(p.isNotNull(), 1).otherwise(0)
-    return scored.select(
-        "mall_id",
-        "store_code",
-        F.when(den > 0, num / den).alias("score"),
-        parts.cast("int").alias("parts"),
+    keys = ["mall_id", "store_code"]
+    # Stack the components into one long table so a single ranking pass
+    # serves all five; the percentile group is (component, mall[, currency]).
+    long = components.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("component"),
+                        (F.col("cur_code") if extra else F.lit(None).cast("string")).alias("sub_group"),
+                        (F.lit(sign) * F.col(name)).cast("double").alias("v"),
+                    )
+                    for name, extra, sign in COMPONENTS
+                ]
+            )
+        ).alias("c"),
+    ).select(*keys, "c.component", "c.sub_group", "c.v")
+    ranked = count_below(long, ["component", "mall_id", "sub_group"], "v", below="__b", size="__m")
+    weight = F.element_at(
+        F.create_map(*[x for name, _, _ in COMPONENTS for x in (F.lit(name), F.lit(float(weights[name])))]),
+        F.col("component"),
+    )
+    pct = F.when(F.col("__m") > 1, F.col("__b") / (F.col("__m") - 1)).otherwise(F.lit(0.5))
+    present = F.col("v").isNotNull()
+    agg = ranked.groupBy(*keys).agg(
+        F.sum(F.when(present, weight * pct)).alias("__num"),
+        F.sum(F.when(present, weight)).alias("__den"),
+        F.count_if(present).alias("parts"),
+    )
+    return agg.select(
+        *keys,
+        F.when(F.col("__den") > 0, F.col("__num") / F.col("__den")).alias("score"),
+        F.col("parts").cast("int").alias("parts"),
     )
 
 
