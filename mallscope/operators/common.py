@@ -41,17 +41,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def count_below(
-    df: DataFrame,
-    groups: list[str],
-    value: str,
-    below: str = "below",
-    size: str = "group_size",
-    ranges: int = 16,
-) -> DataFrame:
-    """Add, per row, how many rows of its group have a strictly smaller ``value``.
+def ranked_distinct(df: DataFrame, groups: list[str], value: str, ranges: int = 16) -> DataFrame:
+    """``(groups..., value, count, below, group_size)`` for each distinct non-null value of a group.
 
-    Exact, and safe when one group holds a large share of the rows:
+    ``below`` is the number of the group's rows with a strictly smaller
+    value.  Exact, and safe when one group holds a large share of the rows:
 
     1. rows are reduced to distinct ``(groups, value)`` counts, so ties
        collapse to one row;
@@ -62,18 +56,15 @@ def count_below(
     4. a window partitioned by (group, range) adds the smaller values inside
        the range.
 
-    So no task orders more than about 1/``ranges`` of a group's distinct
-    values, and the counts are joined back on ``(groups, value)``.  ``size``
-    is the number of non-null values in the group; rows with a NULL
-    ``value`` get NULL in both columns.
+    So no task orders more than about 1/``ranges`` of a group's distinct values.
     """
     keys = [*groups, value]
-    distinct = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
+    distinct = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     cuts = [i / ranges for i in range(1, ranges)]
     bounds = distinct.groupBy(*groups).agg(F.percentile_approx(value, cuts, 1000).alias("__bounds"))
     ranged = null_safe_join(distinct, bounds, groups) if groups else attach_single_row(distinct, bounds)
-    ranged = ranged.select(*keys, "__c", F.size(F.filter("__bounds", lambda b: b < F.col(value))).alias("__r"))
-    totals = ranged.groupBy(*groups, "__r").agg(F.sum("__c").alias("__rc"))
+    ranged = ranged.select(*keys, "count", F.size(F.filter("__bounds", lambda b: b < F.col(value))).alias("__r"))
+    totals = ranged.groupBy(*groups, "__r").agg(F.sum("count").alias("__rc"))
     per_group = Window.partitionBy(*groups)
     totals = totals.select(
         *groups,
@@ -81,14 +72,35 @@ def count_below(
         F.coalesce(
             F.sum("__rc").over(per_group.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__lower"),
-        F.sum("__rc").over(per_group).alias(size),
+        F.sum("__rc").over(per_group).alias("group_size"),
     )
     in_range = Window.partitionBy(*groups, "__r").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    counted = ranged.select(*keys, "__r", F.coalesce(F.sum("__c").over(in_range), F.lit(0)).alias("__within"))
-    counted = null_safe_join(counted, totals, [*groups, "__r"]).select(
-        *keys, (F.col("__lower") + F.col("__within")).alias(below), size
+    counted = ranged.select(
+        *keys, "count", "__r", F.coalesce(F.sum("count").over(in_range), F.lit(0)).alias("__within")
+    )
+    return null_safe_join(counted, totals, [*groups, "__r"]).select(
+        *keys, "count", (F.col("__lower") + F.col("__within")).alias("below"), "group_size"
     )
-    return null_safe_join(df, counted, keys, "left")
+
+
+def count_below(
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    below: str = "below",
+    size: str = "group_size",
+) -> DataFrame:
+    """Add, per row, how many rows of its group have a strictly smaller ``value``.
+
+    The counts come from :func:`ranked_distinct` (split into value ranges, so
+    a dominant group is ordered by many tasks) and are joined back on
+    ``(groups, value)``.  ``size`` is the number of non-null values in the
+    group; rows with a NULL ``value`` get NULL in both columns.
+    """
+    counted = ranked_distinct(df, groups, value).select(
+        *groups, value, F.col("below").alias(below), F.col("group_size").alias(size)
+    )
+    return null_safe_join(df, counted, [*groups, value], "left")
 
 
 def exact_quantiles(
@@ -96,11 +108,38 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position ``(n - 1) * p``.
 
-    Values are first counted per distinct value (a partial aggregate), and
-    the percentile runs over those weighted distinct values, so a group's
-    buffer grows with its distinct values rather than its rows.
+    Built on :func:`ranked_distinct`: every distinct value knows the ranks it
+    occupies, so it can tell by itself whether it sits at the lower or upper
+    neighbour of a target position; the few matching rows are then combined
+    per group.  No group is gathered into one buffer or one ordered task.
+    Groups without values get no row.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
-    return counts.groupBy(*groups).agg(
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs]), F.col("__c")).alias(out)
+    ranked = ranked_distinct(df, groups, value)
+    n = F.col("group_size")
+    first, last = F.col("below") + 1, F.col("below") + F.col("count")
+    marks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(1.0) + (n - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        marks.append(
+            F.struct(
+                F.lit(i).alias("i"),
+                ((first <= lo) & (lo <= last)).alias("is_lo"),
+                ((first <= hi) & (hi <= last)).alias("is_hi"),
+                (pos - lo).alias("frac"),
+            )
+        )
+    hits = (
+        ranked.select(*groups, F.col(value).cast("double").alias("__v"), F.explode(F.array(*marks)).alias("m"))
+        .where(F.col("m.is_lo") | F.col("m.is_hi"))
+        .groupBy(*groups, "m.i")
+        .agg(
+            F.max(F.when(F.col("m.is_lo"), F.col("__v"))).alias("__lo"),
+            F.max(F.when(F.col("m.is_hi"), F.col("__v"))).alias("__hi"),
+            F.max("m.frac").alias("__f"),
+        )
+        .select(*groups, "i", (F.col("__lo") + F.col("__f") * (F.col("__hi") - F.col("__lo"))).alias("__q"))
+    )
+    return hits.groupBy(*groups).agg(
+        F.array(*[F.max(F.when(F.col("i") == i, F.col("__q"))) for i in range(len(probs))]).alias(out)
     )

@@ -29,3 +29,22 @@ def test_count_below_without_groups(spark):
     df = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "id bigint, v double")
     got = {r.id: r.below for r in count_below(df, [], "v").collect()}
     assert got == {i: sum(1 for j in range(50) if j % 7 < i % 7) for i in range(50)}
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from mallscope.operators.common import exact_quantiles
+
+    rng = random.Random(11)
+    # Made-up values: group "a" dominates and repeats values; group "c" has one value.
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(2000)]
+    rows += [("b", float(rng.random())) for _ in range(37)] + [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75, 0.95]
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g in ("a", "b", "c"):
+        values = np.array([v for h, v in rows if h == g])
+        for q, p in zip(got[g], probs):
+            assert abs(q - np.quantile(values, p)) < 1e-9
