@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mallscope.session import ensure_checkpoint_dir
+
 
 def ols_report(df: DataFrame, y: str, terms: list[str]) -> DataFrame:
     """Ordinary least squares of ``y`` on an intercept and ``terms`` (rows with NULLs dropped).
@@ -87,9 +89,13 @@ def kmeans_segments(df: DataFrame, keys: list[str], features: list[str], k: int,
 
     Missing feature values are replaced by the feature mean (0 after
     standardising), so every row gets a segment.  MLlib's k-means|| runs
-    distributed; the output keeps the keys, the raw features and ``segment``.
+    distributed over the checkpointed feature table; the output keeps the
+    keys, the raw features and ``segment``.
     """
-    casted = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
+    # k-means passes over its input many times: materialise the (small)
+    # feature table once in the shared checkpoint folder.
+    ensure_checkpoint_dir(df.sparkSession)
+    casted = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features]).checkpoint(eager=True)
     imputed_cols = [f"__i_{f}" for f in features]
     imputer = Imputer(inputCols=features, outputCols=imputed_cols, strategy="mean")
     model_in = imputer.fit(casted).transform(casted)

@@ -12,9 +12,18 @@ from mallscope.operators import network
 from mallscope.operators import scoring
 from mallscope.operators import stores as store_ops
 from mallscope.plans.tables import cleaned, raw
+from mallscope.session import ensure_checkpoint_dir
 
 
 def _inputs(spark: SparkSession, root: str):
+    """(cleaned blocks, store-grain traffic, store table with the score inputs).
+
+    The store table is checkpointed in the session's shared folder: it is
+    store grain (small next to the fact tables), and the reports below rank
+    it, aggregate it and join it back several times, which would otherwise
+    re-derive it from the fact rows each time.
+    """
+    ensure_checkpoint_dir(spark)
     blocks = cleaned(spark, root, "dim_blocks")
     traffic = store_ops.store_traffic(cleaned(spark, root, "fact_stores"))
     master = store_ops.build_store_master(
@@ -24,17 +33,20 @@ def _inputs(spark: SparkSession, root: str):
         cleaned(spark, root, "fact_sri_scores"),
         traffic=traffic,
     )
-    return blocks, traffic, master
+    stores = scoring.store_components(master, traffic).checkpoint(eager=True)
+    return blocks, traffic, stores
 
 
 def _scores(spark: SparkSession, root: str):
-    blocks, traffic, master = _inputs(spark, root)
-    return master, scoring.store_score(scoring.store_components(master, traffic))
+    """(store table, store scores), the scores checkpointed for reuse."""
+    _, _, stores = _inputs(spark, root)
+    return stores, scoring.store_score(stores).checkpoint(eager=True)
 
 
 def store_score(spark: SparkSession, root: str) -> DataFrame:
     """Composite within-mall percentile score per store."""
-    return _scores(spark, root)[1]
+    _, _, stores = _inputs(spark, root)
+    return scoring.store_score(stores)
 
 
 def underperformers(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +99,7 @@ def pareto_malls(spark: SparkSession, root: str) -> DataFrame:
 def performance_drivers(spark: SparkSession, root: str) -> DataFrame:
     """OLS of log sales per m2 on size, traffic, dwell, sustainability, degree and category."""
     blocks, traffic, master = _inputs(spark, root)
-    comps = scoring.store_components(master, traffic)
+    comps = master
     degree = network.degree_centrality(
         network.covisit_edges(raw(spark, root, "cross_visits")), store_ops.store_blocks_summary(blocks)
     ).select("store_code", F.col("degree").alias("__deg"))
@@ -125,7 +137,7 @@ def performance_drivers(spark: SparkSession, root: str) -> DataFrame:
 def segment_stores(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """k-means store segments on standardised size, traffic, dwell, capture, cost ratio and score."""
     _, traffic, master = _inputs(spark, root)
-    comps = scoring.store_components(master, traffic)
+    comps = master
     features = comps.select(
         "mall_id", "store_code",
         F.col("gla").alias("size"),
