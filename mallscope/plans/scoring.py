@@ -15,15 +15,14 @@ from mallscope.plans.tables import cleaned, raw
 from mallscope.session import ensure_checkpoint_dir
 
 
-def _inputs(spark: SparkSession, root: str):
+def _inputs(spark: SparkSession, root: str, materialise: bool = True):
     """(cleaned blocks, store-grain traffic, store table with the score inputs).
 
-    The store table is checkpointed in the session's shared folder: it is
-    store grain (small next to the fact tables), and the reports below rank
-    it, aggregate it and join it back several times, which would otherwise
-    re-derive it from the fact rows each time.
+    With ``materialise`` the store table is checkpointed in the session's
+    shared folder: it is store grain (small next to the fact tables), and
+    most reports below rank it, aggregate it and join it back several times,
+    which would otherwise re-derive it from the fact rows each time.
     """
-    ensure_checkpoint_dir(spark)
     blocks = cleaned(spark, root, "dim_blocks")
     traffic = store_ops.store_traffic(cleaned(spark, root, "fact_stores"))
     master = store_ops.build_store_master(
@@ -33,7 +32,10 @@ def _inputs(spark: SparkSession, root: str):
         cleaned(spark, root, "fact_sri_scores"),
         traffic=traffic,
     )
-    stores = scoring.store_components(master, traffic).checkpoint(eager=True)
+    stores = scoring.store_components(master, traffic)
+    if materialise:
+        ensure_checkpoint_dir(spark)
+        stores = stores.checkpoint(eager=True)
     return blocks, traffic, stores
 
 
@@ -45,7 +47,7 @@ def _scores(spark: SparkSession, root: str):
 
 def store_score(spark: SparkSession, root: str) -> DataFrame:
     """Composite within-mall percentile score per store."""
-    _, _, stores = _inputs(spark, root)
+    _, _, stores = _inputs(spark, root, materialise=False)
     return scoring.store_score(stores)
 
 
