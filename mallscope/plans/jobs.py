@@ -86,7 +86,7 @@ def raw_to_intermediate(
     # threads lets small dimension tables run beside the fact tables.  The
     # threads inherit the caller's job group, so cancelling it stops them all.
     with ThreadPoolExecutor(max_workers=len(conformed)) as pool:
-        counts = list(pool.map(inheritable_thread_target(publish), conformed))
+        counts = list(pool.map(inheritable_thread_target(spark)(publish), conformed))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
