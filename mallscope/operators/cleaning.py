@@ -34,26 +34,17 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one copy of each row; NULL equals NULL.
 
     Planned as a partial aggregate on every column before the shuffle, so
-    repeats within a task are removed map-side and rows spread evenly by the
-    hash of the whole row (no single hot key).
+    repeats within a task are removed map-side: even a row re-sent so often
+    that its copies make up a large share of the table reaches the shuffle
+    at most once per task, and rows spread evenly by the hash of the whole
+    row.
     """
     return df.dropDuplicates()
 
 
-def clean(df: DataFrame, table: str, cluster_by: tuple[str, ...] | None = None) -> DataFrame:
-    """Conform a raw extract and keep each distinct row once.
-
-    With ``cluster_by`` the rows are hash-partitioned on those columns before
-    deduplication.  Identical rows share every column, so they meet in one
-    partition; and later aggregations grouped by a superset of ``cluster_by``
-    run in the same stage without another shuffle of the fact rows.  Choose
-    columns whose value combinations are fine-grained (for footfall: mall,
-    store and date), so no single combination holds a large share of rows.
-    """
-    conformed = conform(df, table)
-    if cluster_by:
-        conformed = conformed.repartition(*cluster_by)
-    return drop_duplicate_rows(conformed)
+def clean(df: DataFrame, table: str) -> DataFrame:
+    """Conform a raw extract and keep each distinct row once."""
+    return drop_duplicate_rows(conform(df, table))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

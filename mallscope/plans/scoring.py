@@ -24,7 +24,7 @@ def _inputs(spark: SparkSession, root: str, materialise: bool = True):
     which would otherwise re-derive it from the fact rows each time.
     """
     blocks = cleaned(spark, root, "dim_blocks")
-    traffic = store_ops.store_traffic(cleaned(spark, root, "fact_stores"))
+    traffic = store_ops.store_traffic(raw(spark, root, "fact_stores"))
     master = store_ops.build_store_master(
         blocks,
         None,

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.operators import stores as ops
-from mallscope.plans.tables import cleaned
+from mallscope.plans.tables import cleaned, raw
 
 
 def store_master(spark: SparkSession, root: str) -> DataFrame:
     """One row per mall and store from the cleaned tables."""
+    # Store traffic counts repeated fact rows once by itself, so the fact
+    # table is read as conformed raw rows and shuffled once.
     return ops.build_store_master(
         cleaned(spark, root, "dim_blocks"),
-        cleaned(spark, root, "fact_stores"),
+        raw(spark, root, "fact_stores"),
         cleaned(spark, root, "store_financials"),
         cleaned(spark, root, "fact_sri_scores"),
     )
@@ -25,12 +27,12 @@ def build_store_master(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_rate(spark: SparkSession, root: str) -> DataFrame:
     """Capture rate per mall and store."""
-    return ops.capture_rate(cleaned(spark, root, "fact_stores"))
+    return ops.capture_rate(raw(spark, root, "fact_stores"))
 
 
 def store_dwell_time(spark: SparkSession, root: str) -> DataFrame:
     """Entry-weighted store dwell time per mall and store."""
-    return ops.store_dwell_time(cleaned(spark, root, "fact_stores"))
+    return ops.store_dwell_time(raw(spark, root, "fact_stores"))
 
 
 def sales_per_sqm(spark: SparkSession, root: str) -> DataFrame:
