@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mallscope.session import ensure_checkpoint_dir
+
 
 def with_overall(df: DataFrame, *aggs: Column) -> DataFrame:
     """Attach whole-table aggregates of ``df`` to each of its rows.
@@ -57,9 +59,18 @@ def ranked_distinct(df: DataFrame, groups: list[str], value: str, ranges: int =
        the range.
 
     So no task orders more than about 1/``ranges`` of a group's distinct values.
+    The distinct-value table feeds four steps, so it is checkpointed once in
+    the session's shared folder (this runs a job) rather than re-derived from
+    ``df`` by each of them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [*groups, value]
-    distinct = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    distinct = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("count"))
+        .checkpoint(eager=True)
+    )
     cuts = [i / ranges for i in range(1, ranges)]
     bounds = distinct.groupBy(*groups).agg(F.percentile_approx(value, cuts, 1000).alias("__bounds"))
     ranged = null_safe_join(distinct, bounds, groups) if groups else attach_single_row(distinct, bounds)

@@ -12,7 +12,7 @@ table, so ``cur_code`` is part of every monetary grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.functions.dates import parse_day_first
@@ -51,21 +51,6 @@ def store_blocks_summary(dim_blocks: DataFrame) -> DataFrame:
     )
 
 
-# fact_stores columns that, with mall, store and date, make up a row.
-_ROW_COLUMNS = (
-    "block_id", "retailer_id", "people_in", "people_window_flow", "store_average_dwell_time",
-    "store_median_dwell_time", "shopping_average_dwell_time", "average_visited_stores",
-)
-
-
-def _null_aware_sum(expr: str, dtype: str) -> Column:
-    """Sum of ``expr`` over the day's distinct rows, skipping NULLs; NULL if all are NULL."""
-    return F.expr(
-        f"aggregate(__rows, CAST(NULL AS {dtype}), (acc, r) -> "
-        f"CASE WHEN ({expr}) IS NULL THEN acc ELSE coalesce(acc, CAST(0 AS {dtype})) + ({expr}) END)"
-    )
-
-
 def store_traffic(fact_stores: DataFrame) -> DataFrame:
     """(mall_id, store_code) -> every traffic measure the store reports need, in one pass.
 
@@ -73,42 +58,29 @@ def store_traffic(fact_stores: DataFrame) -> DataFrame:
     ``days`` (distinct valid dates), ``cap_people_in`` / ``cap_window_flow``
     (sums over rows with both counts, for capture rates), ``visitors`` and
     ``dwell_weight`` (entries and entry-weighted dwell over rows with
-    positive entries and a dwell time).
-
-    Repeated rows count once, so the input may be the conformed raw rows:
-    rows are grouped by (mall, store, delivered date) and each group keeps
-    the set of its distinct rows.  The set is built map-side (a row re-sent
-    many times reaches the shuffle at most once per task) and is bounded by
-    the store's units per day, so deduplication and the first aggregation
-    share one shuffle of the fact table.  The second level, per store,
-    shuffles only partial aggregates.
+    positive entries and a dwell time).  Pass deduplicated rows: every row
+    counts.  Rows are reduced first to (mall, store, delivered date) and then
+    to (mall, store); both levels aggregate map-side, so a dominant mall does
+    not make a hot task, and one pass over the fact table serves all store
+    KPIs.
     """
     dtype = fact_stores.schema["date"].dataType
+    pin, flow = F.col("people_in"), F.col("people_window_flow")
+    both = pin.isNotNull() & flow.isNotNull()
+    dwell_ok = F.col("store_average_dwell_time").isNotNull() & pin.isNotNull() & (pin > 0)
+    # First level keyed by the date as delivered; the day itself is parsed
+    # on the reduced rows.
     per_day = (
         fact_stores.where(F.col("mall_id").isNotNull() & F.col("store_code").isNotNull())
         .groupBy("mall_id", "store_code", "date")
-        .agg(F.collect_set(F.struct(*_ROW_COLUMNS)).alias("__rows"))
-    )
-    both = "r.people_in IS NOT NULL AND r.people_window_flow IS NOT NULL"
-    dwell_ok = "r.store_average_dwell_time IS NOT NULL AND r.people_in > 0"
-    per_day = per_day.select(
-        "mall_id",
-        "store_code",
-        "date",
-        _null_aware_sum("r.people_in", "bigint").alias("people_in"),
-        _null_aware_sum("r.people_window_flow", "bigint").alias("window_flow"),
-        F.expr(f"aggregate(__rows, 0L, (acc, r) -> acc + CASE WHEN {both} THEN r.people_in ELSE 0L END)").alias(
-            "cap_people_in"
-        ),
-        F.expr(
-            f"aggregate(__rows, 0L, (acc, r) -> acc + CASE WHEN {both} THEN r.people_window_flow ELSE 0L END)"
-        ).alias("cap_window_flow"),
-        F.expr(f"aggregate(__rows, 0L, (acc, r) -> acc + CASE WHEN {dwell_ok} THEN r.people_in ELSE 0L END)").alias(
-            "visitors"
-        ),
-        _null_aware_sum(f"CASE WHEN {dwell_ok} THEN r.store_average_dwell_time * r.people_in END", "double").alias(
-            "dwell_weight"
-        ),
+        .agg(
+            F.sum(pin).alias("people_in"),
+            F.sum(flow).alias("window_flow"),
+            F.sum(F.when(both, pin).otherwise(F.lit(0))).alias("cap_people_in"),
+            F.sum(F.when(both, flow).otherwise(F.lit(0))).alias("cap_window_flow"),
+            F.sum(F.when(dwell_ok, pin).otherwise(F.lit(0))).alias("visitors"),
+            F.sum(F.when(dwell_ok, F.col("store_average_dwell_time") * pin)).alias("dwell_weight"),
+        )
     )
     # A store's distinct days are bounded by the calendar, so the day set is a
     # small, mergeable buffer.
