@@ -93,7 +93,8 @@ class Codec:
         new = list(set(chain.from_iterable(split)).difference(known))
         for segment, expected in zip(new, self.library.encode([x.replace(SPACE, " ") for x in new], num_threads=1)):
             ids = self.merge(self.prefix + segment)
-            known[segment] = ids if list(ids) == expected else tuple(expected)
+            # The library gives an empty text no space mark, so a mark at a text's end can't be checked alone.
+            known[segment] = ids if not segment or list(ids) == expected else tuple(expected)
         return [list(chain.from_iterable(map(known.__getitem__, x))) for x in split]
 
 
