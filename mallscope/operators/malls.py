@@ -136,17 +136,17 @@ def retailers_per_mall(dim_blocks: DataFrame, dim_malls: DataFrame) -> DataFrame
     )
 
 
-def approx_retailers_per_mall(dim_blocks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct retailers per mall.
+def approx_retailers_per_mall(dim_blocks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch-based estimate of distinct retailers per mall.
 
-    ``rsd`` is the relative standard deviation of the sketch; at 0.01 a 5 %
-    error is five standard deviations, and small counts are exact.  The sketch
-    merges per task, so the estimate ignores order, repeats and partitioning.
+    The sketch holds small sets as they are, so small malls are counted almost
+    exactly; beyond that, 2 ** ``lg_k`` registers give a standard error of 0.7 %
+    at 14.  Sketches merge, so order, repeats and partitioning don't matter.
     """
     return (
         dim_blocks.where(F.col("mall_id").isNotNull())
         .groupBy("mall_id")
-        .agg(F.approx_count_distinct("retailer_code", rsd).cast("double").alias("estimated_retailers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("retailer_code", F.lit(lg_k))).cast("double").alias("estimated_retailers"))
     )
 
 

@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 from mallscope.session import ensure_checkpoint_dir
 
 
-def ols_report(df: DataFrame, y: str, terms: list[str]) -> DataFrame:
+def ols_report(df: DataFrame, y: str, terms: list[str], labels: dict[str, str] | None = None) -> DataFrame:
     """Ordinary least squares of ``y`` on an intercept and ``terms`` (rows with NULLs dropped).
 
     Returns one row per term (``intercept`` first): coefficient, standardized
     coefficient (``coef * sd(term) / sd(y)``, NULL for the intercept), and on
     every row n, rmse and r2.  When the design matrix is rank deficient the
     coefficients, and the fit statistics that depend on them, are NULL.
+    ``labels`` names terms in the report.
     """
     spark = df.sparkSession
     rows = df.select(F.col(y).cast("double").alias("__y"), *[F.col(t).cast("double").alias(t) for t in terms]).dropna()
@@ -41,7 +42,7 @@ def ols_report(df: DataFrame, y: str, terms: list[str]) -> DataFrame:
     aggs += [F.stddev_samp("__y").alias("sd_y"), F.avg("__y").alias("mean_y")]
     acc = rows.agg(*aggs).first()
     n = int(acc["n"])
-    names = ["intercept", *terms]
+    names = ["intercept", *[(labels or {}).get(t, t) for t in terms]]
     coef = None
     if n > 0:
         xtx = np.zeros((p, p))

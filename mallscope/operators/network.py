@@ -219,7 +219,7 @@ def top_synergy_pairs(edges: DataFrame, store_summary: DataFrame, k: int = 10) -
         .join(st.select(F.col("store_code").alias("dst"), F.col("strength").alias("s_dst")), "dst")
         .select(
             F.col("mall_id_src").alias("mall_id"), "src", "dst", "weight",
-            (F.col("weight") / F.sqrt(F.col("s_src").cast("double") * F.col("s_dst"))).alias("synergy"),
+            ratio(F.col("weight"), F.sqrt(F.col("s_src").cast("double") * F.col("s_dst"))).alias("synergy"),
         )
     )
     w = Window.partitionBy("mall_id").orderBy(F.desc("synergy"), "src", "dst")
@@ -237,7 +237,7 @@ def category_affinity(edges: DataFrame, store_summary: DataFrame, level: str = "
     margins = (
         kept.select(F.explode(F.array(F.col("cat_src"), F.col("cat_dst"))).alias("cat"), "weight")
         .groupBy("cat")
-        .agg(F.sum("weight").alias("m"))
+        .agg(F.sum("weight").cast("double").alias("m"))  # products of totals pass the range of integers
     )
     pairs = kept.groupBy(
         F.least("cat_src", "cat_dst").alias("cat_1"), F.greatest("cat_src", "cat_dst").alias("cat_2")

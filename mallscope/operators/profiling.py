@@ -191,28 +191,29 @@ def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFram
         F.sum("__c").alias("rows"),
         F.sum(F.when(present, F.col("__c")).otherwise(F.lit(0))).alias("__n"),
         F.sum(F.col("v") * F.col("__c")).alias("__s1"),
-        F.sum(F.col("v") * F.col("v") * F.col("__c")).alias("__s2"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
         F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__c")).alias("__q"),
     )
     n = F.col("__n")
     mean = F.when(n > 0, F.col("__s1") / n)
-    var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col("__s2") - F.col("__s1") * F.col("__s1") / n) / (n - 1)))
     stats = moments.select(
-        "table_name", "column_name", "rows", "__n", mean.alias("mean"), F.sqrt(var).alias("stddev"), "min", "max",
+        "table_name", "column_name", "rows", "__n", mean.alias("mean"), "min", "max",
         F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     outside = (F.col("v") < F.col("q1") - 1.5 * iqr) | (F.col("v") > F.col("q3") + 1.5 * iqr)
-    fences = stats.select("table_name", "column_name", "q1", "q3")
+    fences = stats.select("table_name", "column_name", "mean", "q1", "q3")
     outliers = counts.where(present).join(fences, ["table_name", "column_name"]).groupBy(
         "table_name", "column_name"
-    ).agg(F.sum(F.when(outside, F.col("__c")).otherwise(F.lit(0))).alias("outliers"))
+    ).agg(F.sum(F.when(outside, F.col("__c")).otherwise(F.lit(0))).alias("outliers"),
+        # Distances from the mean keep the digits that a difference of large squares would lose.
+        F.sum(F.pow(F.col("v") - F.col("mean"), F.lit(2)) * F.col("__c")).alias("__squares"),
+    )
     return stats.join(outliers, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "rows",
         ((F.col("rows") - F.col("__n")) / F.col("rows")).alias("missing_share"),
-        "mean", "stddev", "min", "q1", "median", "q3", "max",
+        "mean", F.when(F.col("__n") > 1, F.sqrt(F.col("__squares") / (F.col("__n") - 1))).alias("stddev"), "min", "q1", "median", "q3", "max",
         F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
     )
 

@@ -48,7 +48,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Type each text column from all its values: integer, else double, else text.
 
-    NULLs do not vote.  One aggregate counts, per column, the present values
+    Whole numbers beyond the range of bigint count as doubles.  NULLs do not vote.  One aggregate counts, per column, the present values
     that are not integer text and those that are not numeric text; the
     columns are then cast.  Text such as ``5F`` or ``12d`` stays text (a plain
     ``try_cast`` would read ``5F`` as a number).
@@ -59,7 +59,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     aggs = []
     for c in text_cols:
         col = F.col(f"`{c}`")
-        aggs.append(F.count_if(col.isNotNull() & ~col.rlike(_INTEGER_TEXT)).alias(f"i{len(aggs)}"))
+        aggs.append(F.count_if(col.isNotNull() & (~col.rlike(_INTEGER_TEXT) | col.try_cast("bigint").isNull())).alias(f"i{len(aggs)}"))
         aggs.append(F.count_if(col.isNotNull() & ~col.rlike(_FLOAT_TEXT)).alias(f"f{len(aggs) - 1}"))
     # One row of counters per column: the only values that reach the driver.
     counters = df.agg(*aggs).first()

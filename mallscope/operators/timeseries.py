@@ -67,7 +67,7 @@ def acf_pacf(
     pts = pts.select(*series_keys, time, F.col(value).cast("double").alias("__x"))
 
     stats = pts.groupBy(*series_keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.avg("__x").alias("__mean")
+        F.count(F.lit(1)).alias("__n"), F.avg("__x").alias("__mean"), (F.min("__x") < F.max("__x")).alias("__varies")
     )
     stats = stats.withColumn(
         "__L",
@@ -104,7 +104,7 @@ def acf_pacf(
             *series_keys,
             F.col("lag").cast("int").alias("lag"),
             F.when(F.col("lag") == 0, F.lit(1.0))
-            .otherwise(F.when(F.col("__s0") > 0, F.col("__s") / F.col("__s0")))
+            .otherwise(F.when(F.col("__varies"), F.col("__s") / F.col("__s0")))
             .alias("acf"),
             "__n",
             "__L",

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from mallscope.operators import footfall as ops
 from mallscope.operators.timeseries import acf_pacf
+from mallscope.plans.jobs import default_intermediate_dir
 from mallscope.plans.tables import cleaned
+from mallscope.sources.layers import publish_table, read_intermediate
 
 
-def parse_fact_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Mall footfall rows with parsed dates; invalid date text is set aside."""
-    return ops.parse_fact_dates(cleaned(spark, root, "fact_malls")).valid
+def parse_fact_dates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write mall footfall rows with parsed dates, and those with invalid date text to a quarantine; return the first."""
+    out_dir = out_dir or default_intermediate_dir(spark)
+    split = ops.parse_fact_dates(cleaned(spark, root, "fact_malls"))
+    publish_table(split.quarantine, out_dir, "fact_malls_quarantine")
+    publish_table(split.valid, out_dir, "fact_malls_dated")
+    dated = read_intermediate(spark, out_dir, "fact_malls_dated")
+    return dated.orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("mall_id"))
 
 
 def fact_dates_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,13 @@ INTERMEDIATE_CONF = "spark.mallscope.intermediateDir"
 
 
 def _clean_query(table: str):
-    def query(spark: SparkSession, root: str) -> DataFrame:
-        return cleaned(spark, root, table)
+    def query(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+        out_dir = out_dir or default_intermediate_dir(spark)
+        publish_table(cleaned(spark, root, table), out_dir, table)
+        return read_intermediate(spark, out_dir, table)
 
     query.__name__ = f"clean_{table}"
-    query.__doc__ = f"{table} conformed to its declared schema, missing tokens nulled, repeats removed."
+    query.__doc__ = f"Write {table} to the intermediate layer, typed, missing tokens nulled, repeats removed; return it."
     return query
 
 
@@ -60,10 +62,10 @@ def raw_to_intermediate(
 
     Each table is read, conformed by position (a wrong width fails before
     anything is written), deduplicated and published as a new complete
-    version (all seven share one version id); a stopped run leaves only
-    invisible, incomplete versions, so a rerun never doubles or loses rows.  Input and output counts are gathered
-    with ``observe`` during the single write of each table, without extra
-    scans.  Returns ``(table_name, rows_in, rows_out, duplicates_removed)``.
+    version that replaces the last one.  A stopped run leaves only hidden
+    files beside complete tables, so a rerun never doubles or loses rows.
+    Rows are counted in the files' footers, which a repeated task can't
+    change.  Returns ``(table_name, rows_in, rows_out, duplicates_removed)``.
     """
     out_dir = out_dir or default_intermediate_dir(spark)
     version = new_version_id()
@@ -71,12 +73,9 @@ def raw_to_intermediate(
     conformed = {t: cleaning.conform(read_raw(spark, raw_dir, t, fmt), t) for t in TABLE_NAMES}
 
     def publish(table: str) -> tuple[str, int, int, int]:
-        df = conformed[table]
-        seen_in, seen_out = Observation(f"in_{table}"), Observation(f"out_{table}")
-        counted = df.observe(seen_in, F.count(F.lit(1)).alias("n"))
-        result = cleaning.drop_duplicate_rows(counted).observe(seen_out, F.count(F.lit(1)).alias("n"))
-        publish_table(result, out_dir, table, version)
-        rows_in, rows_out = int(seen_in.get["n"]), int(seen_out.get["n"])
+        publish_table(cleaning.drop_duplicate_rows(conformed[table]), out_dir, table, version)
+        rows_in = read_raw(spark, raw_dir, table, fmt).count()
+        rows_out = read_intermediate(spark, out_dir, table).count()
         return table, rows_in, rows_out, rows_in - rows_out
 
     # The seven writes are independent Spark jobs; submitting them from

@@ -11,6 +11,7 @@ from mallscope.operators import models
 from mallscope.operators import network
 from mallscope.operators import scoring
 from mallscope.operators import stores as store_ops
+from mallscope.plans.stores import store_master
 from mallscope.plans.tables import cleaned, raw
 from mallscope.session import ensure_checkpoint_dir
 
@@ -65,19 +66,18 @@ def tenant_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-mix rule checks per mall."""
-    blocks, _, master = _inputs(spark, root)
+    blocks, master = cleaned(spark, root, "dim_blocks"), store_master(spark, root)
     return mix.mix_constraint_report(master, mall_ops.occupancy_rate(blocks))
 
 
 def category_mix_gap(spark: SparkSession, root: str) -> DataFrame:
     """Top-level category GLA share against peer malls."""
-    _, _, master = _inputs(spark, root)
-    return mix.category_mix_gap(master)
+    return mix.category_mix_gap(store_master(spark, root))
 
 
 def mall_objectives(spark: SparkSession, root: str) -> DataFrame:
     """Per-mall footfall, occupancy, mean OCR, bl1 diversity and mean sustainability score."""
-    blocks, _, master = _inputs(spark, root)
+    blocks, master = cleaned(spark, root, "dim_blocks"), store_master(spark, root)
     footfall = mall_ops.avg_footfall(cleaned(spark, root, "fact_malls"))
     occupancy = mall_ops.occupancy_rate(blocks).select("mall_id", "occupancy_rate")
     ocr = store_ops.occupancy_cost_ratio(master).groupBy("mall_id").agg(F.avg("ocr").alias("mean_ocr"))
@@ -122,7 +122,9 @@ def performance_drivers(spark: SparkSession, root: str) -> DataFrame:
     rows = eligible.join(F.broadcast(currency), "cur_code", "left_semi").join(degree, "store_code", "left")
     # Category names form the label taxonomy (a short list), not data rows.
     labels = sorted(r[0] for r in rows.select("bl1_label").distinct().collect())
-    dummies = [(F.col("bl1_label") == F.lit(lab)).cast("double").alias(f"bl1={lab}") for lab in labels[1:]]
+    # Columns are numbered: labels may differ only in case or hold a full stop.
+    categories = {f"category_{i}": label for i, label in enumerate(labels[1:])}
+    dummies = [(F.col("bl1_label") == F.lit(label)).cast("double").alias(name) for name, label in categories.items()]
     design = rows.select(
         F.log("sales_per_sqm").alias("y"),
         F.log("gla").alias("ln_gla"),
@@ -132,8 +134,8 @@ def performance_drivers(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("__deg"), F.lit(0)).cast("double").alias("degree"),
         *dummies,
     )
-    terms = ["ln_gla", "capture_rate", "dwell_time", "sri_score", "degree", *[f"bl1={lab}" for lab in labels[1:]]]
-    return models.ols_report(design, "y", terms)
+    terms = ["ln_gla", "capture_rate", "dwell_time", "sri_score", "degree", *categories]
+    return models.ols_report(design, "y", terms, {name: f"bl1={label}" for name, label in categories.items()})
 
 
 def segment_stores(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
@@ -156,7 +158,7 @@ def segment_stores(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 def segment_malls(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """k-means mall segments on standardised area, footfall, dwell, diversity, occupancy and score."""
-    blocks, _, master = _inputs(spark, root)
+    blocks, master = cleaned(spark, root, "dim_blocks"), store_master(spark, root)
     malls = cleaned(spark, root, "fact_malls")
     area = mall_ops.total_gla(blocks)
     traffic = mall_ops.avg_footfall(malls).join(mall_ops.avg_dwell(malls), "mall_id", "full")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.operators import stores as ops
-from mallscope.plans.tables import cleaned, raw
+from mallscope.plans.jobs import default_intermediate_dir
+from mallscope.plans.tables import cleaned
+from mallscope.sources.layers import publish_table, read_intermediate
 
 
 def store_master(spark: SparkSession, root: str) -> DataFrame:
@@ -18,9 +20,11 @@ def store_master(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_store_master(spark: SparkSession, root: str) -> DataFrame:
-    """The store table: area, labels, traffic, financials and score per mall and store."""
-    return store_master(spark, root)
+def build_store_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store table (area, labels, traffic, financials and score per mall and store) and return it."""
+    out_dir = out_dir or default_intermediate_dir(spark)
+    publish_table(store_master(spark, root), out_dir, "store_master")
+    return read_intermediate(spark, out_dir, "store_master")
 
 
 def capture_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ def stream_store_daily_footfall(spark: SparkSession, root: str) -> DataFrame:
     base = _run_dir(spark, "store_daily_footfall")
     run_to_end(
         jobs.store_daily_footfall_stream(
-            spark, table_source(root, "fact_stores"), f"{base}/table", f"{base}/checkpoint", files_per_batch=1
+            spark, table_source(root, "fact_stores"), f"{base}/table", f"{base}/checkpoint"
         )
     )
     return jobs.store_daily_table(spark, f"{base}/table")
@@ -44,7 +44,7 @@ def stream_weekly_mall_footfall(spark: SparkSession, root: str) -> DataFrame:
     base = _run_dir(spark, "mall_weekly_footfall")
     run_to_end(
         jobs.mall_weekly_footfall_stream(
-            spark, table_source(root, "fact_malls"), f"{base}/table", f"{base}/checkpoint", files_per_batch=1
+            spark, table_source(root, "fact_malls"), f"{base}/table", f"{base}/checkpoint"
         )
     )
     return jobs.mall_weekly_table(spark, f"{base}/table")

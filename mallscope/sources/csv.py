@@ -8,6 +8,8 @@ missing tokens can be nulled before any cast; padding is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def csv_scan(
@@ -19,10 +21,10 @@ def csv_scan(
     """Read a delimited extract as all-text columns.
 
     ``multiline`` allows quoted newlines but stops Spark from splitting a
-    file across tasks, so it is off unless a feed needs it.  Malformed rows
-    (a row wider than the header) fail the read instead of being truncated.
+    file across tasks, so it is off unless a feed needs it.  A row shorter than
+    the header is padded with NULL; a wider one fails the read.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
@@ -31,9 +33,14 @@ def csv_scan(
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
+        .option("mode", "PERMISSIVE")
     )
+    names = reader.csv(path).columns
+    # One column more than the header shows which rows are too wide.
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names) + 1)])
+    rows, more = reader.schema(schema).csv(path), F.col(f"c{len(names)}")
+    wide = F.when(more.isNotNull(), F.raise_error(F.lit(f"a row of {path} is wider than its header")))
+    return rows.select(*[F.coalesce(wide.cast("string"), F.col(f"c{i}")).alias(name) for i, name in enumerate(names)])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

@@ -1,11 +1,10 @@
-"""Versioned intermediate tables with all-or-nothing publication.
-
-Each write goes to a fresh version folder ``<root>/<table>/v=<id>``.  Spark
-writes the ``_SUCCESS`` marker only after its job commit has moved every
-file into place, so a reader that takes the newest version carrying the
-marker never sees a half-written table: a stopped or failed run leaves a
-version without the marker, which readers ignore, and a rerun simply
-publishes a newer complete version.  Version ids sort by creation time.
+"""Intermediate tables with all-or-nothing publication.
+
+A table is written to a folder of its own under ``<root>/_versions``, which
+Spark's readers skip, and moved to ``<root>/<table>`` once it is complete.  The
+version it replaces moves to ``_versions`` first.  So a plain read of
+``<root>/<table>`` always sees one complete version, a stopped run leaves only
+hidden files, and a rerun replaces tables instead of adding to them.
 """
 
 from __future__ import annotations
@@ -25,39 +24,45 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    if not fs.rename(_fs(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def new_version_id() -> str:
     """A version id that sorts after every earlier one."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, root: str, table: str) -> str | None:
-    """Path of the newest complete version of ``table``, or None."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/{table}")
-    if not fs.exists(base):
-        return None
-    jvm = spark.sparkContext._jvm
-    versions = sorted(
-        (st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in versions:
-        if not name.startswith("v="):
-            continue
-        candidate = jvm.org.apache.hadoop.fs.Path(base, name)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(candidate, _MARKER)):
-            return candidate.toString()
-    return None
+    """Path of the complete version of ``table`` that readers see, or None."""
+    path = f"{root.rstrip('/')}/{table}"
+    fs, marker = _fs(spark, f"{path}/{_MARKER}")
+    return path if fs.exists(marker) else None
 
 
-def publish_table(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
-    """Write ``df`` as a new complete version of ``table`` and return its path."""
-    path = f"{root.rstrip('/')}/{table}/v={version or new_version_id()}"
+def write_version(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
+    """Write ``df`` as a hidden version of ``table`` and return its path."""
+    path = f"{root.rstrip('/')}/_versions/{table}/{version or new_version_id()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def publish_table(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
+    """Write ``df`` and make it the version of ``table`` that readers see; return its path."""
+    spark, path = df.sparkSession, f"{root.rstrip('/')}/{table}"
+    written = write_version(df, root, table, version)
+    fs, current = _fs(spark, path)
+    if fs.exists(current):
+        _move(spark, path, f"{root.rstrip('/')}/_versions/{table}/replaced-{new_version_id()}")
+    _move(spark, written, path)
+    return path
+
+
 def read_intermediate(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read the newest complete version of an intermediate table."""
+    """Read the complete version of an intermediate table."""
     path = latest_version(spark, root, table)
     if path is None:
         raise FileNotFoundError(f"no complete version of {table} under {root}")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mallscope.functions.dates import parse_day_first
 from mallscope.operators.cleaning import conform
-from mallscope.schemas import column_names, ddl
+from mallscope.schemas import column_names
 from mallscope.streaming.upsert import read_latest, write_batch
 
 STORE_DAILY_KEYS = ["mall_id", "store_code", "date"]
@@ -35,7 +35,8 @@ MALL_WEEKLY_SCHEMA = "mall_id bigint, week_start date, people_in bigint, days bi
 
 
 def _source(spark: SparkSession, path: str, table: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ddl(table))
+    # The files' own schema, since columns are taken by position.
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(path), table)
@@ -79,7 +80,7 @@ def store_daily_footfall_stream(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the daily (mall, store, date) footfall table over a stream of fact_stores files."""
@@ -100,7 +101,7 @@ def mall_weekly_footfall_stream(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the weekly (Monday-to-Sunday) mall footfall table over a stream of fact_malls files.

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from mallscope.plans.jobs import intermediate_report, raw_to_intermediate
 from mallscope.sources.csv import csv_scan, csv_sink
-from mallscope.sources.layers import latest_version, publish_table, read_intermediate
+from mallscope.sources.layers import latest_version, publish_table, read_intermediate, write_version
 
 
-def test_incomplete_versions_are_invisible(spark, scratch):
-    df = spark.range(5)
-    first = publish_table(df, scratch, "t", "00000000000000000001-a")
-    # A stopped attempt: a newer version folder without the completion marker.
-    os.makedirs(f"{scratch}/t/v=00000000000000000002-b")
-    assert latest_version(spark, scratch, "t").endswith(first.split("/")[-1])
+def test_plain_reads_see_one_complete_version(spark, scratch):
+    publish_table(spark.range(5), scratch, "t")
+    write_version(spark.range(100), scratch, "t")  # a stopped run gets this far
     assert read_intermediate(spark, scratch, "t").count() == 5
+    publish_table(spark.range(7).withColumnRenamed("id", "other"), scratch, "t")
+    plain = spark.read.parquet(f"{scratch}/t")
+    assert (plain.columns, plain.count()) == (["other"], 7)
 
 
 def test_job_counts_and_rerun(spark, data_dir, scratch):
