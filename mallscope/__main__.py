@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from mallscope.plans import footfall, jobs, malls, network, scoring, stores, streams
+from mallscope.plans import footfall, jobs, malls, network, sales, scoring, stores, streams
 
-_MODULES = (jobs, malls, footfall, stores, network, scoring, streams)
-_HELPERS = {"default_intermediate_dir", "intermediate_report", "raw_to_intermediate", "run_to_end", "table_source"}
+_MODULES = (jobs, malls, footfall, stores, network, sales, scoring, streams)
+_HELPERS = {"default_intermediate_dir", "default_processed_dir", "intermediate_report", "raw_to_intermediate", "run_to_end", "table_source"}
 
 
 def reports() -> dict[str, object]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.functions.missing import normalise_column
-from mallscope.schemas import TABLES
+from mallscope.schemas import FEEDS, TABLES
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -16,7 +16,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     NaN become NULL; nothing else changes (text keeps case and padding, dates
     stay text, repeated rows stay).
     """
-    spec = TABLES[table]
+    spec = (TABLES | FEEDS)[table]
     if len(df.columns) != len(spec):
         raise ValueError(
             f"{table}: expected {len(spec)} columns, found {len(df.columns)}: {df.columns}"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mallscope.functions.dates import is_invalid_date_text, parse_day_first
 from mallscope.functions.labels import mall_label
+from mallscope.operators.common import ratio
 from mallscope.operators.malls import mall_names
 
 # Day numbers of the forecast model count from this date.
@@ -188,3 +189,34 @@ def forecast_footfall(fact_malls: DataFrame, horizon: int = 28) -> DataFrame:
         (F.col("intercept") + F.col("slope") * x + F.coalesce(F.col("effect"), F.lit(0.0))).alias("forecast"),
     )
 
+
+def category_trends(fact_stores: DataFrame, stores: DataFrame) -> DataFrame:
+    """Like-for-like footfall per top-level category and month, against a year earlier.
+
+    A store's level in a month is its mean daily entries over the dates it
+    reports.  Only stores with a level in both months are compared, so openings
+    and closures don't count as growth or decline.
+    """
+    keys = ["mall_id", "store_code"]
+    daily = (
+        with_valid_dates(fact_stores)
+        .where(F.col("people_in").isNotNull())
+        .groupBy(*keys, "date")
+        .agg(F.sum("people_in").alias("people_in"))
+    )
+    levels = daily.groupBy(*keys, F.trunc("date", "month").alias("month")).agg(F.avg("people_in").alias("level"))
+    earlier = levels.select(
+        *keys, F.add_months("month", 12).alias("month"), F.col("level").alias("level_year_earlier")
+    )
+    labels = stores.where(F.col("bl1_label").isNotNull()).select(*keys, "bl1_label")
+    return (
+        levels.join(earlier, [*keys, "month"])
+        .join(labels, keys)
+        .groupBy("bl1_label", "month")
+        .agg(
+            F.count(F.lit(1)).alias("stores"),
+            F.sum("level").alias("level"),
+            F.sum("level_year_earlier").alias("level_year_earlier"),
+        )
+        .withColumn("trend", ratio(F.col("level"), F.col("level_year_earlier")))
+    )

@@ -11,12 +11,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mallscope.operators.common import attach_single_row
 from mallscope.session import ensure_checkpoint_dir
 
 
@@ -107,3 +110,50 @@ def kmeans_segments(df: DataFrame, keys: list[str], features: list[str], k: int,
     scaled = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*keys, *features, F.col("segment").cast("int").alias("segment"))
+
+
+def predict_sales(stores: DataFrame, holdout: int = 5, penalty: float = 0.1) -> DataFrame:
+    """Predict sales per m2 for stores that report none, and for known stores held out as a check.
+
+    ``stores`` is the output of :func:`mallscope.operators.features.store_features`;
+    rows without a currency are left out.  Known stores whose code is divisible
+    by ``holdout`` don't train.  The model is a ridge regression of how far a
+    store's log sales lie from the training mean of its currency, on size,
+    traffic, engagement, network and category; predictions stay within the
+    range of the training stores.  Without training stores they are NULL.
+    """
+    size = [F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("double")).alias(f"x_{c}")
+            for c in ("gla", "daily_people_in", "capture_rate", "dwell_time", "degree", "rivals")]
+    score = F.least(F.greatest(F.coalesce("sri_score", F.lit(0.0)), F.lit(0.0)), F.lit(100.0)).alias("x_sri_score")
+    labels = [F.coalesce(c, F.lit("")).alias(f"c_{c}") for c in ("bl1_label", "bl3_label")]
+    known = F.coalesce(F.col("sales_per_sqm") > 0, F.lit(False))
+    rows = stores.where(F.col("cur_code").isNotNull()).select(
+        "mall_id", "store_code", F.upper(F.trim("cur_code")).alias("cur_code"),
+        (known & (F.col("store_code") % holdout == 0)).alias("held_out"),
+        (known & (F.col("store_code") % holdout != 0)).alias("trains"),
+        F.when(known, F.col("sales_per_sqm")).alias("actual"),
+        *size, score, *labels,
+    )
+    train = rows.where("trains").withColumn("y", F.log("actual"))
+    result = ["mall_id", "store_code", "held_out", F.when(F.col("held_out"), F.col("actual")).alias("actual")]
+    if train.isEmpty():
+        return rows.select(*result, F.lit(None).cast("double").alias("predicted"))
+
+    means = train.groupBy("cur_code").agg(F.avg("y").alias("currency_mean"))
+    based = attach_single_row(rows.join(means, "cur_code", "left"), train.agg(F.avg("y").alias("mean")))
+    based = based.withColumn("base", F.coalesce("currency_mean", "mean"))
+    fitted = based.where("trains").withColumn("y", F.log("actual") - F.col("base"))
+    numbers = [c for c in rows.columns if c.startswith("x_")]
+    codes = [c for c in rows.columns if c.startswith("c_")]
+    model = Pipeline(
+        stages=[
+            StringIndexer(inputCols=codes, outputCols=[f"i{c}" for c in codes], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"i{c}" for c in codes], outputCols=[f"o{c}" for c in codes]),
+            VectorAssembler(inputCols=[*numbers, *[f"o{c}" for c in codes]], outputCol="features"),
+            LinearRegression(labelCol="y", regParam=penalty, predictionCol="offset"),
+        ]
+    ).fit(fitted)
+    spread = fitted.agg(F.min("y").alias("lowest"), F.max("y").alias("highest"))
+    predicted = attach_single_row(model.transform(based.where("not trains")), spread)
+    offset = F.least(F.greatest("offset", "lowest"), F.col("highest"))
+    return predicted.select(*result, F.exp(F.col("base") + offset).alias("predicted"))

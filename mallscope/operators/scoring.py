@@ -155,3 +155,52 @@ def tenant_candidates(stores: DataFrame, scores: DataFrame, k: int = 5) -> DataF
         "retailer_score",
         F.col("stores_elsewhere").cast("bigint").alias("stores_elsewhere"),
     )
+
+
+def replacement_plan(under: DataFrame, stores: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each underperforming store, a better retailer of its category that the mall lacks.
+
+    Within a mall and category the weakest store is paired with the best
+    absent retailer, the next with the second best, and so on; a pair stands
+    only if the retailer scores higher.  An absent retailer has all its stores
+    elsewhere, so one ranking per category serves every mall, and the n-th
+    absent retailer follows from the ranks that the mall's own retailers take:
+    it is n plus the number of own ranks p_i with p_i - i < n.  Scores are
+    rounded to nine decimals before they are compared.
+    """
+    group = ["mall_id", "bl1_label"]
+    scored = stores.join(scores.select("mall_id", "store_code", "score"), ["mall_id", "store_code"]).where(
+        F.col("score").isNotNull() & F.col("retailer_code").isNotNull() & F.col("bl1_label").isNotNull()
+    )
+    best_first = Window.partitionBy("bl1_label").orderBy(F.desc("candidate_score"), "retailer_code")
+    ranked = (
+        scored.groupBy("bl1_label", "retailer_code")
+        .agg(F.round(F.avg("score"), 9).alias("candidate_score"))
+        .withColumn("rank", F.row_number().over(best_first))
+    )
+    weakest_first = Window.partitionBy(*group).orderBy(F.round("score", 9), "store_code")
+    placed = under.select(*group, "store_code", "score", F.row_number().over(weakest_first).alias("place"))
+    own = (
+        stores.select("mall_id", "retailer_code").distinct()
+        .join(ranked.select("bl1_label", "retailer_code", "rank"), "retailer_code")
+        .join(under.select(*group).distinct(), group, "left_semi")
+    )
+    gaps = own.select(*group, (F.col("rank") - F.row_number().over(Window.partitionBy(*group).orderBy("rank"))).alias("at"))
+    # Stores and own ranks in one order, a store before the ranks that don't move it.
+    mixed = placed.select(*group, F.col("place").alias("at"), F.lit(0).alias("own"), "store_code", "score").unionByName(
+        gaps.withColumn("own", F.lit(1)), allowMissingColumns=True
+    )
+    before = F.sum("own").over(
+        Window.partitionBy(*group).orderBy("at", "own").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    paired = (
+        mixed.withColumn("rank", F.col("at") + before)
+        .where(F.col("own") == 0)
+        .join(ranked, ["bl1_label", "rank"], "left")
+    )
+    stands = F.col("candidate_score") > F.round("score", 9)
+    return paired.select(
+        "mall_id", "store_code", "bl1_label", "score",
+        F.when(stands, F.col("retailer_code")).alias("retailer_code"),
+        F.when(stands, F.col("candidate_score")).alias("candidate_score"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallscope.operators import footfall as ops
+from mallscope.operators.stores import store_blocks_summary
 from mallscope.operators.timeseries import acf_pacf
 from mallscope.plans.jobs import default_intermediate_dir
 from mallscope.plans.tables import cleaned
@@ -67,3 +68,9 @@ def mall_footfall_acf_pacf(spark: SparkSession, root: str) -> DataFrame:
 def forecast_footfall(spark: SparkSession, root: str) -> DataFrame:
     """28-day footfall forecast per mall from trend and weekday effects."""
     return ops.forecast_footfall(cleaned(spark, root, "fact_malls"), horizon=28)
+
+
+def category_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Like-for-like monthly footfall per top-level category against a year earlier."""
+    stores = store_blocks_summary(cleaned(spark, root, "dim_blocks"))
+    return ops.category_trends(cleaned(spark, root, "fact_stores"), stores)

@@ -19,6 +19,7 @@ from mallscope.sources.raw import read_raw
 from mallscope.plans.tables import cleaned, raw
 
 INTERMEDIATE_CONF = "spark.mallscope.intermediateDir"
+PROCESSED_CONF = "spark.mallscope.processedDir"
 
 
 def _clean_query(table: str):
@@ -55,6 +56,11 @@ def default_intermediate_dir(spark: SparkSession) -> str:
     return spark.conf.get(INTERMEDIATE_CONF, None) or f"{shared_dir(spark)}/mallscope/intermediate"
 
 
+def default_processed_dir(spark: SparkSession) -> str:
+    """Where model-ready tables go: ``spark.mallscope.processedDir``, else inside the shared checkpoint folder."""
+    return spark.conf.get(PROCESSED_CONF, None) or f"{shared_dir(spark)}/mallscope/processed"
+
+
 def raw_to_intermediate(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:

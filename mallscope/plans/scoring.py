@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from mallscope.operators import malls as mall_ops
 from mallscope.operators import mix
+from mallscope.operators import features
 from mallscope.operators import models
 from mallscope.operators import network
 from mallscope.operators import scoring
 from mallscope.operators import stores as store_ops
+from mallscope.plans.jobs import default_processed_dir
 from mallscope.plans.stores import store_master
 from mallscope.plans.tables import cleaned, raw
 from mallscope.session import ensure_checkpoint_dir
+from mallscope.sources.layers import publish_table, read_intermediate
 
 
 def _inputs(spark: SparkSession, root: str, materialise: bool = True):
@@ -64,6 +67,13 @@ def tenant_candidates(spark: SparkSession, root: str) -> DataFrame:
     return scoring.tenant_candidates(master, scores, k=5)
 
 
+def replacement_plan(spark: SparkSession, root: str) -> DataFrame:
+    """A better-scoring absent retailer for each underperforming store."""
+    master, scores = _scores(spark, root)
+    under = scoring.underperformers(scores, master, fraction=0.5).checkpoint(eager=True)
+    return scoring.replacement_plan(under, master, scores)
+
+
 def mix_constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-mix rule checks per mall."""
     blocks, master = cleaned(spark, root, "dim_blocks"), store_master(spark, root)
@@ -185,3 +195,19 @@ def segment_malls(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return models.kmeans_segments(
         profile, ["mall_id"], ["area", "footfall", "dwell", "diversity", "occupancy", "sustainability"], k
     )
+
+
+def intermediate_to_processed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the model-ready store features to the processed layer and return them."""
+    out_dir = out_dir or default_processed_dir(spark)
+    blocks, _, stores = _inputs(spark, root)
+    degree = network.degree_centrality(
+        network.covisit_edges(raw(spark, root, "cross_visits")), store_ops.store_blocks_summary(blocks)
+    )
+    publish_table(features.store_features(stores, degree), out_dir, "store_features")
+    return read_intermediate(spark, out_dir, "store_features")
+
+
+def predict_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted annual sales per m2 of stores that report none or are held out."""
+    return models.predict_sales(intermediate_to_processed(spark, root))

@@ -70,6 +70,23 @@ TABLES: dict[str, list[tuple[str, str]]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+# Sales feeds delivered beside the seven extracts, described in the same way.
+FEEDS: dict[str, list[tuple[str, str]]] = {
+    "store_daily_sales": [
+        ("date", "string"),
+        ("mall_id", "bigint"),
+        ("store_code", "bigint"),
+        ("cur_code", "string"),
+        ("sales", "double"),
+    ],
+    "exchange_rates": [
+        ("date", "string"),
+        ("cur_code", "string"),
+        ("units_per_eur", "double"),
+        ("revision", "bigint"),
+    ],
+}
+
 # Text values that mean "missing": the empty string plus the default
 # missing-value tokens of the original CSV tooling, matched exactly
 # (case-sensitive, untrimmed).

@@ -5,20 +5,20 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from mallscope.plans import footfall, jobs, malls, network, scoring, stores, streams
+from mallscope.plans import footfall, jobs, malls, network, sales, scoring, stores, streams
 from mallscope.plans.oracle import available, reference_sql
-from mallscope.schemas import TABLE_NAMES
+from mallscope.schemas import FEEDS, TABLE_NAMES
 from tests.compare import assert_same_rows
 
 REPORTS = {}
-for module in (footfall, jobs, malls, network, scoring, stores, streams):
+for module in (footfall, jobs, malls, network, sales, scoring, stores, streams):
     for name in dir(module):
         REPORTS.setdefault(name, getattr(module, name))
 
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for table in TABLE_NAMES:
+    for table in (*TABLE_NAMES, *FEEDS):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     cur = con.execute(sql)
     return [tuple(r) for r in cur.fetchall()], [d[0] for d in cur.description]
