@@ -125,7 +125,7 @@ def predict_sales(stores: DataFrame, holdout: int = 5, penalty: float = 0.1) ->
     size = [F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("double")).alias(f"x_{c}")
             for c in ("gla", "daily_people_in", "capture_rate", "dwell_time", "degree", "rivals")]
     score = F.least(F.greatest(F.coalesce("sri_score", F.lit(0.0)), F.lit(0.0)), F.lit(100.0)).alias("x_sri_score")
-    labels = [F.coalesce(c, F.lit("")).alias(f"c_{c}") for c in ("bl1_label", "bl3_label")]
+    labels = [F.coalesce(c, F.lit("(none)")).alias(f"c_{c}") for c in ("bl1_label", "bl3_label")]
     known = F.coalesce(F.col("sales_per_sqm") > 0, F.lit(False))
     rows = stores.where(F.col("cur_code").isNotNull()).select(
         "mall_id", "store_code", F.upper(F.trim("cur_code")).alias("cur_code"),

@@ -6,8 +6,8 @@ and sustainability scores to store code.  Joining sales onto blocks instead
 would count a multi-block store's sales once per block.  All joins are then
 between store-grain tables, never between a fact table and a dimension.
 
-Money is never added or ranked across currencies: there is no exchange-rate
-table, so ``cur_code`` is part of every monetary grouping.
+Money is never added or ranked across currencies: annual amounts are undated,
+so no exchange rate fits them, and ``cur_code`` is part of every monetary grouping.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def spark():
     session = builder.getOrCreate()
     # Tests name their own shared folder only when the session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mallscope-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mallscope-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
