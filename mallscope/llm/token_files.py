@@ -22,14 +22,17 @@ from mallscope.llm.common import texts
 
 #: Ids per frame before it is closed; a longer document fills a frame alone.
 FRAME_IDS = 250_000
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+#: Characters of text parts whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED = 8_000_000
 #: Magic numbers of the public seekable format for zstandard: skippable frame, and end of the seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAMES = "path string, frame long, at long, size long, first_doc long, last_doc long, n_tokens long"
 
-#: A single space between two words always starts a new piece of the byte-level split.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: White space with the word after it.  The byte-level split always cuts where a word ends.  Separators
+#: 1C to 1F are white space to Python, but not to the tokenizers library.
+PART = re.compile(r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|\s+")
+#: Parts that can stand one after another in a text without a change of their tokens.
+JOINABLE = re.compile(r"[^\S\x1C-\x1F].*\S", re.DOTALL)
 
 
 class WordEncoder:
@@ -42,29 +45,32 @@ class WordEncoder:
         # In a byte-level vocabulary, every character of a token stands for one byte.
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Ids of new words: plain ones are encoded as one text and told apart by their length in bytes."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        for word in set(words).difference(plain):
-            self.known[word] = self._ids(" " + word).tobytes()
-        for start in range(0, len(plain), 1000):
-            part = plain[start : start + 1000]
-            ids = self._ids(" " + " ".join(part))
-            ends = np.searchsorted(self.n_bytes[ids].cumsum(), np.cumsum([len(w.encode()) + 1 for w in part])) + 1
-            for word, ids_of_word in zip(part, np.split(ids, ends[:-1])):
-                self.known[word] = ids_of_word.tobytes()
+    def _learn(self, parts: list[str]) -> None:
+        """Ids of new parts: those that can follow each other are encoded as one text and told apart by their bytes."""
+        joinable = [x for x in parts if JOINABLE.fullmatch(x)]
+        for part in set(parts).difference(joinable):
+            self.known[part] = self._ids(part).tobytes()
+        for start in range(0, len(joinable), 1000):
+            some = joinable[start : start + 1000]
+            ids = self._ids("".join(some))
+            ends = np.searchsorted(self.n_bytes[ids].cumsum(), np.cumsum([len(x.encode()) for x in some])) + 1
+            data, places = ids.tobytes(), (4 * ends).tolist()
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *places], places)]))
+        self.held += sum(map(len, parts))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
-        split = [BETWEEN_WORDS.split(x) if re.search(r" \s", x) else x.split(" ") for x in batch]
-        if len(self.known) > REMEMBERED:
+        split = [PART.findall(x) for x in batch]
+        if self.held > REMEMBERED:
             self.known.clear()
-        self._learn(list(set(chain.from_iterable(x[1:] for x in split)).difference(self.known)))
-        return [self._ids(x[0]).tobytes() + b"".join(map(self.known.__getitem__, x[1:])) for x in split]
+            self.held = 0
+        self._learn(list(set(chain.from_iterable(split)).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
 @lru_cache(maxsize=1)

@@ -101,6 +101,17 @@ def test_token_files_round_trip(docs, texts, scratch):
         start += len(ids)
 
 
+def test_words_are_told_apart_like_in_whole_texts():
+    """Random mixtures of white space, control characters, contractions and scripts."""
+    rng = random.Random(1)
+    some = [*" \n\t\x1c\x1f\u3000\u200b\x85\xa0\rab!.1é中🙂\u0301", " ", " ", "the", "'s", "'", "<|endoftext|>"]
+    texts = ["".join(rng.choices(some, k=rng.randrange(30))) for _ in range(5000)]
+    with open(file("byte_bpe_50k.json"), encoding="utf-8") as config:
+        encoder = token_files.WordEncoder(config.read())
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+
 def test_merges_equal_the_library(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=file("piece_bpe_32k.model"))
     with open(file("piece_bpe_32k.model"), "rb") as model:
