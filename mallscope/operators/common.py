@@ -43,11 +43,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def ranked_distinct(df: DataFrame, groups: list[str], value: str, ranges: int = 16) -> DataFrame:
+def row_numbers(df: DataFrame, *order: Column, name: str = "row_number") -> DataFrame:
+    """Number all rows of ``df`` from 1 in the given order, without sorting them in one task.
+
+    Rows are cut into ranges of the whole sort key, so ties in its first part
+    are split too.  The ranges are checkpointed, since a repeated cut could
+    fall elsewhere; each is numbered by itself, after the rows of earlier ones.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    sizes = placed.groupBy("__range").agg(F.count("*").alias("__size"))  # one row per range
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    inside = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return placed.withColumn(name, inside).join(F.broadcast(starts), "__range").withColumn(
+        name, F.col(name) + F.col("__start")
+    ).drop("__range", "__start")
+
+
+def ranked_distinct(
+    df: DataFrame, groups: list[str], value: str, ranges: int = 16, count: str | None = None
+) -> DataFrame:
     """``(groups..., value, count, below, group_size)`` for each distinct non-null value of a group.
 
     ``below`` is the number of the group's rows with a strictly smaller
-    value.  Exact, and safe when one group holds a large share of the rows:
+    value; ``count`` may name a column that says how many rows a row stands
+    for.  Exact, and safe when one group holds a large share of the rows:
 
     1. rows are reduced to distinct ``(groups, value)`` counts, so ties
        collapse to one row;
@@ -68,7 +89,7 @@ def ranked_distinct(df: DataFrame, groups: list[str], value: str, ranges: int =
     distinct = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("count"))
         .checkpoint(eager=True)
     )
     cuts = [i / ranges for i in range(1, ranges)]
@@ -106,16 +127,18 @@ def count_below(
     The counts come from :func:`ranked_distinct` (split into value ranges, so
     a dominant group is ordered by many tasks) and are joined back on
     ``(groups, value)``.  ``size`` is the number of non-null values in the
-    group; rows with a NULL ``value`` get NULL in both columns.
+    group; rows with a NULL ``value`` get NULL in both columns.  They match
+    nothing, so a salt spreads them over the tasks of the join.
     """
     counted = ranked_distinct(df, groups, value).select(
-        *groups, value, F.col("below").alias(below), F.col("group_size").alias(size)
+        *groups, value, F.col("below").alias(below), F.col("group_size").alias(size), F.lit(0).cast("long").alias("__salt")
     )
-    return null_safe_join(df, counted, [*groups, value], "left")
+    salted = df.withColumn("__salt", F.when(F.col(value).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
+    return null_safe_join(salted, counted, [*groups, value, "__salt"], "left").drop("__salt")
 
 
 def exact_quantiles(
-    df: DataFrame, groups: list[str], value: str, probs: list[float], out: str = "q"
+    df: DataFrame, groups: list[str], value: str, probs: list[float], out: str = "q", count: str | None = None
 ) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position ``(n - 1) * p``.
 
@@ -123,9 +146,9 @@ def exact_quantiles(
     occupies, so it can tell by itself whether it sits at the lower or upper
     neighbour of a target position; the few matching rows are then combined
     per group.  No group is gathered into one buffer or one ordered task.
-    Groups without values get no row.
+    Groups without values get no row.  ``count`` is that of :func:`ranked_distinct`.
     """
-    ranked = ranked_distinct(df, groups, value)
+    ranked = ranked_distinct(df, groups, value, count=count)
     n = F.col("group_size")
     first, last = F.col("below") + 1, F.col("below") + F.col("count")
     marks = []

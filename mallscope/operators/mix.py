@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mallscope.operators.common import attach_single_row, ratio
 from mallscope.operators.stores import ANCHOR_MIN_GLA
+from mallscope.session import ensure_checkpoint_dir
 
 # Mix rules: (rule, lower bound, upper bound); None means unbounded.
 MIX_RULES = (
@@ -96,55 +97,46 @@ PARETO_OBJECTIVES = (
 )
 
 
-def _local_front(objectives):
-    names = [name for name, _ in objectives]
-    signs = np.array([1.0 if higher else -1.0 for _, higher in objectives])
-
-    def front(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf[names].to_numpy(dtype=float) * signs
-        keep = np.ones(len(values), dtype=bool)
-        for i in range(len(values)):
-            ge = np.all(values >= values[i], axis=1)
-            gt = np.any(values > values[i], axis=1)
-            if np.any(ge & gt):
-                keep[i] = False
-        return pdf.loc[keep]
+def _dominated(values: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """Which rows of ``values`` have a rival that is nowhere worse and somewhere better."""
+    return np.array([((rivals >= v).all(axis=1) & (rivals > v).any(axis=1)).any() for v in values], bool)
 
-    return front
 
+def pareto_front(df: DataFrame, key: str, objectives=PARETO_OBJECTIVES, tile_rows: int = 10_000) -> DataFrame:
+    """Rows of ``df`` that no other row dominates on ``objectives``; equal rows don't dominate each other.
 
-def pareto_front(df: DataFrame, key: str, objectives=PARETO_OBJECTIVES, buckets: int = 64) -> DataFrame:
-    """Rows of ``df`` that no other row dominates on ``objectives``.
-
-    Rows with a NULL objective do not compete.  Dominance is transitive, so
-    the front of the union of per-bucket fronts is the global front: rows are
-    hashed into ``buckets``, each bucket keeps its local front with NumPy
-    (a bucket holds about 1/``buckets`` of the rows), and only the local
-    survivors, usually few, take part in the final dominance anti-join.
+    Rows with a NULL objective do not compete.  Rows are dealt into tiles of
+    about ``tile_rows``, and each tile keeps its own front.  Dominance is
+    transitive, so only these survivors can still dominate each other: if there
+    are several tiles, every two of them meet in a task of their own, which
+    returns the keys that lose.  No task holds more than two tiles.
     """
     names = [name for name, _ in objectives]
-    competing = df.where(F.greatest(*[F.col(n).isNull().cast("int") for n in names]) == 0).select(key, *names)
-    schema = competing.schema
-    front = _local_front(objectives)
-    local = (
-        competing.withColumn("__b", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        .groupBy("__b")
-        .applyInPandas(lambda pdf: front(pdf)[[key, *names]], schema)
+    signs = np.array([1.0 if higher else -1.0 for _, higher in objectives])
+    ensure_checkpoint_dir(df.sparkSession)
+    competing = df.where(F.greatest(*[F.col(n).isNull().cast("int") for n in names]) == 0).select(key, *names).checkpoint()
+    tiles = 1 + competing.count() // tile_rows
+    tiled = competing.withColumn("__tile", F.pmod(F.xxhash64(key), F.lit(tiles)))
+
+    def front(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf[names].to_numpy(dtype=float) * signs
+        return pdf[~_dominated(values, values)]
+
+    local = tiled.groupBy("__tile").applyInPandas(front, tiled.schema)
+    if tiles == 1:
+        return local.drop("__tile")
+    local = local.checkpoint()
+
+    def losers(pdf: pd.DataFrame) -> pd.DataFrame:
+        values, first = pdf[names].to_numpy(dtype=float) * signs, (pdf["__tile"] == pdf["__low"]).to_numpy()
+        lost = np.zeros(len(pdf), bool)
+        lost[first], lost[~first] = _dominated(values[first], values[~first]), _dominated(values[~first], values[first])
+        return pdf.loc[lost, [key]]
+
+    other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("__other")
+    pairs = local.select("*", other).where("__other <> __tile").select(
+        *local.columns, F.least("__tile", "__other").alias("__low"), F.greatest("__tile", "__other").alias("__high")
     )
-    a, b = local.alias("a"), local.alias("b")
-    ge = [
-        (F.col(f"b.{n}") >= F.col(f"a.{n}")) if higher else (F.col(f"b.{n}") <= F.col(f"a.{n}"))
-        for n, higher in objectives
-    ]
-    gt = [
-        (F.col(f"b.{n}") > F.col(f"a.{n}")) if higher else (F.col(f"b.{n}") < F.col(f"a.{n}"))
-        for n, higher in objectives
-    ]
-    cond = ge[0]
-    for c in ge[1:]:
-        cond = cond & c
-    strict = gt[0]
-    for c in gt[1:]:
-        strict = strict | c
-    return a.join(b, cond & strict, "left_anti").select(*[F.col(f"a.{c}") for c in [key, *names]])
+    lost = pairs.groupBy("__low", "__high").applyInPandas(losers, competing.select(key).schema)
+    return local.join(lost.distinct(), key, "left_anti").select(key, *names)
 

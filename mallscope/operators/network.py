@@ -90,79 +90,74 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def betweenness_centrality(edges: DataFrame) -> DataFrame:
+def betweenness_centrality(edges: DataFrame, pairs_at_once: int = 1_000_000_000) -> DataFrame:
     """Exact betweenness of every store in the unweighted, undirected graph (Brandes, 2001).
 
-    All sources run at once, level by level.  Forward: the frontier at
-    distance d is joined with the adjacency list and summed per (source,
-    vertex) to count shortest paths; in an undirected graph a neighbour of a
-    level-d vertex lies at level d - 1, d or d + 1, so new vertices are found
-    by an anti-join with the last two levels only.  Backward: dependencies
-    flow from level d + 1 to level d by a join on the adjacency list.  Each
-    level is checkpointed.  Pairs are unordered, so the ordered-pair sum is
-    halved.  Work and storage grow with the reachable (source, vertex) pairs,
-    which is inherent to the exact measure.
+    All stores are sources, taken in batches of at most about ``pairs_at_once``
+    (source, store) pairs.  Only per-store sums outlive a batch; with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark deletes a
+    finished batch's checkpoints.  Pairs are unordered, so the ordered-pair
+    sum is halved.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     adj = _checkpointed(
         incident(edges).select(F.col("store_code").alias("v"), F.col("partner").alias("w"))
     )
-    vertices = adj.select("v").distinct()
-    frontier = _checkpointed(
-        vertices.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma"))
-    )
-    levels = [frontier]
-    previous = None
+    vertices = _checkpointed(adj.select("v").distinct())
+    batches = 1 + vertices.count() ** 2 // pairs_at_once
+    sums = vertices.select("v", F.lit(0.0).alias("delta"))
+    for batch in range(batches):
+        sources = vertices.where(F.pmod(F.xxhash64("v"), F.lit(batches)) == batch)
+        sums = sums.unionByName(_dependencies(adj, sources)).groupBy("v").agg(F.sum("delta").alias("delta"))
+        if batch < batches - 1:
+            sums = _checkpointed(sums)
+    return sums.select(F.col("v").alias("store_code"), (F.col("delta") / 2.0).alias("betweenness"))
+
+
+def _dependencies(adj: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(v, delta)``: how much the shortest paths from ``sources`` depend on each vertex, in partial sums.
+
+    All sources advance level by level.  Forward: the frontier at distance d
+    is joined with the adjacency list and summed per (source, vertex) to count
+    shortest paths; in an undirected graph a neighbour of a level-d vertex
+    lies at level d - 1, d or d + 1, so new vertices are found by an anti-join
+    with the last two levels only.  Backward: dependencies flow from level
+    d + 1 to level d by a join on the adjacency list.  Each level is
+    checkpointed.
+    """
+    levels = [_checkpointed(sources.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")))]
     while True:
         step = (
             levels[-1].join(adj, "v")
             .groupBy("s", F.col("w").alias("v"))
             .agg(F.sum("sigma").alias("sigma"))
         )
-        step = step.join(levels[-1].select("s", "v"), ["s", "v"], "left_anti")
-        if previous is not None:
-            step = step.join(previous.select("s", "v"), ["s", "v"], "left_anti")
+        for seen in levels[-2:]:
+            step = step.join(seen.select("s", "v"), ["s", "v"], "left_anti")
         step = _checkpointed(step)
         if step.isEmpty():
             break
-        previous = levels[-1]
         levels.append(step)
 
+    sums = levels[0].select("v", F.lit(0.0).alias("delta"))
     dependency = None
-    for depth in range(len(levels) - 1, 0, -1):
-        level = levels[depth]
+    for level in levels[:0:-1]:
         if dependency is None:
-            current = level.select("s", "v", F.lit(0.0).alias("delta"), "sigma")
-        else:
-            pulled = (
-                dependency.select("s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("c"))
-                .join(adj.select(F.col("v").alias("w"), F.col("w").alias("v")), "w")
-                .groupBy("s", "v")
-                .agg(F.sum("c").alias("c"))
-            )
-            current = level.join(pulled, ["s", "v"], "left").select(
+            dependency = level.select("s", "v", F.lit(0.0).alias("delta"), "sigma")
+            continue
+        pulled = (
+            dependency.select("s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("c"))
+            .join(adj.select(F.col("v").alias("w"), F.col("w").alias("v")), "w")
+            .groupBy("s", "v")
+            .agg(F.sum("c").alias("c"))
+        )
+        dependency = _checkpointed(
+            level.join(pulled, ["s", "v"], "left").select(
                 "s", "v", (F.col("sigma") * F.coalesce(F.col("c"), F.lit(0.0))).alias("delta"), "sigma"
             )
-        current = _checkpointed(current)
-        total = current.groupBy("v").agg(F.sum("delta").alias("delta"))
-        dependency = current
-        levels[depth] = total  # only the per-vertex sums are needed from here on
-
-    sums = None
-    for total in levels[1:]:
-        sums = total if sums is None else sums.unionByName(total)
-    scores = (
-        sums.groupBy("v").agg((F.sum("delta") / 2.0).alias("betweenness"))
-        if sums is not None
-        else None
-    )
-    result = vertices.select(F.col("v").alias("store_code"))
-    if scores is None:
-        return result.withColumn("betweenness", F.lit(0.0))
-    return result.join(scores.withColumnRenamed("v", "store_code"), "store_code", "left").select(
-        "store_code", F.coalesce(F.col("betweenness"), F.lit(0.0)).alias("betweenness")
-    )
+        )
+        sums = sums.unionByName(dependency.groupBy("v").agg(F.sum("delta").alias("delta")))
+    return sums
 
 
 def store_communities(edges: DataFrame, rounds: int = 10) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallscope.functions.dates import is_invalid_date_text
-from mallscope.operators.common import attach_single_row
+from mallscope.operators.common import attach_single_row, exact_quantiles
 from mallscope.schemas import DATE_COLUMNS, MISSING_TOKENS, TABLES
+from mallscope.session import ensure_checkpoint_dir
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -169,7 +170,7 @@ def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFram
 
     Each table is stacked into ``(table, column, value)`` rows and reduced
     to one count per distinct value; moments (from weighted power sums),
-    exact quartiles (weighted percentiles) and outliers (counts against the
+    exact quartiles (ranks within value ranges) and outliers (counts against the
     per-column fences) all read that reduced table.
     """
     long = _union_all(
@@ -185,7 +186,8 @@ def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFram
     )
     # One aggregate over the stacked rows: a count per distinct value (NULL
     # included), so every statistic below reads this reduced table.
-    counts = long.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("__c"))
+    ensure_checkpoint_dir(long.sparkSession)
+    counts = long.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("__c")).checkpoint()
     present = F.col("v").isNotNull()
     moments = counts.groupBy("table_name", "column_name").agg(
         F.sum("__c").alias("rows"),
@@ -193,11 +195,13 @@ def profile_columns(tables: dict[str, DataFrame], measures=MEASURES) -> DataFram
         F.sum(F.col("v") * F.col("__c")).alias("__s1"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__c")).alias("__q"),
+    )
+    quartiles = exact_quantiles(
+        counts, ["table_name", "column_name"], "v", [0.25, 0.5, 0.75], out="__q", count="__c"
     )
     n = F.col("__n")
     mean = F.when(n > 0, F.col("__s1") / n)
-    stats = moments.select(
+    stats = moments.join(quartiles, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "rows", "__n", mean.alias("mean"), "min", "max",
         F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
     )

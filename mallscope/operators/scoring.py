@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.operators.common import count_below, exact_quantiles, ratio
+from mallscope.operators.common import count_below, exact_quantiles, ranked_distinct, ratio, row_numbers
 
 # Score components: (name, percentile group beyond the mall, sign applied to the value).
 COMPONENTS = (
@@ -126,12 +126,7 @@ def tenant_candidates(stores: DataFrame, scores: DataFrame, k: int = 5) -> DataF
     per_retailer = scored_rows.groupBy("retailer_code").agg(
         F.avg("score").alias("retailer_score"), F.count(F.lit(1)).alias("stores_elsewhere")
     )
-    # Global rank of the retailers with a scored store.  The window spans the
-    # retailer dimension (one row per chain, a set that does not grow with
-    # the fact tables), after the scores have been reduced to it.
-    ranked = per_retailer.withColumn(
-        "grank", F.row_number().over(Window.orderBy(F.desc("retailer_score"), F.asc("retailer_code")))
-    )
+    ranked = row_numbers(per_retailer, F.desc("retailer_score"), F.asc("retailer_code"), name="grank")
     malls = stores.select("mall_id").distinct()
     present = (
         stores.where(F.col("retailer_code").isNotNull())
@@ -139,15 +134,15 @@ def tenant_candidates(stores: DataFrame, scores: DataFrame, k: int = 5) -> DataF
         .distinct()
         .join(ranked.select("retailer_code", "grank"), "retailer_code")
     )
-    order = Window.partitionBy("mall_id").orderBy("grank")
-    gaps = present.select("mall_id", (F.col("grank") - F.row_number().over(order)).alias("gap"))
-    slots = malls.select("mall_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("j"))
-    taken = (
-        slots.join(gaps, "mall_id", "left")
-        .groupBy("mall_id", "j")
-        .agg(F.count_if(F.col("gap") < F.col("j")).alias("__before"))
-        .select("mall_id", "j", (F.col("j") + F.col("__before")).alias("grank"))
+    # The ranks of a large mall are ordered in ranges and reduced to k counts before the malls meet them.
+    gap = F.col("grank") - F.col("below") - 1
+    gaps = ranked_distinct(present, ["mall_id"], "grank").groupBy("mall_id").agg(
+        F.array(*[F.count_if(gap < j) for j in range(1, k + 1)]).alias("__before")
     )
+    none = F.array(*[F.lit(0).cast("long")] * k)
+    taken = malls.join(gaps, "mall_id", "left").select(
+        "mall_id", F.posexplode(F.coalesce("__before", none)).alias("j", "__before")
+    ).select("mall_id", (F.col("j") + 1).alias("j"), (F.col("j") + 1 + F.col("__before")).alias("grank"))
     return taken.join(ranked, "grank").select(
         "mall_id",
         F.col("j").cast("int").alias("rank"),

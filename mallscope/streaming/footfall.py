@@ -57,6 +57,8 @@ def _start(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool,
+    keys: list[str],
+    schema: str,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     def trig(writer):
         return writer.trigger(availableNow=True) if available_now else writer
@@ -64,7 +66,7 @@ def _start(
     main = trig(
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/table")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir, keys, schema))
     ).start()
     aside = trig(
         quarantine.writeStream.outputMode("append")
@@ -93,7 +95,7 @@ def store_daily_footfall_stream(
         F.size(F.collect_set("block_id")).cast("bigint").alias("blocks"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return _start(daily, aside, table_dir, checkpoint_dir, available_now)
+    return _start(daily, aside, table_dir, checkpoint_dir, available_now, STORE_DAILY_KEYS, STORE_DAILY_SCHEMA)
 
 
 def mall_weekly_footfall_stream(
@@ -116,7 +118,7 @@ def mall_weekly_footfall_stream(
         F.size(F.collect_set("day")).cast("bigint").alias("days"),
         F.avg("average_dwell_time").alias("avg_dwell_time"),
     )
-    return _start(weekly, aside, table_dir, checkpoint_dir, available_now)
+    return _start(weekly, aside, table_dir, checkpoint_dir, available_now, MALL_WEEKLY_KEYS, MALL_WEEKLY_SCHEMA)
 
 
 def store_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -3,28 +3,54 @@
 Each micro-batch of an ``update``-mode aggregation carries the *complete*
 current aggregate of every key it touched.  ``write_batch`` stores the batch
 under ``changes/batch_id=<id>``, overwriting that folder, so a batch replayed
-after a failure rewrites the same rows instead of adding them.  Readers take,
-per key, the row of the highest batch id: the latest state of every key.
+after a failure rewrites the same rows instead of adding them.  Every few
+batches it also writes the whole current table to a new folder under
+``complete``.  Readers take the newest complete table and, per key, the row of
+the highest later batch, so a read never goes back to the first batch.
 Spark's file commit makes a batch's files visible only once the batch is
-complete.
+complete.  Older folders stay until whoever runs the storage removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Batches between two complete tables.
+COMPACT_EVERY = 20
+
 
-def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def write_batch(
+    batch: DataFrame, batch_id: int, table_dir: str, keys: list[str], schema: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Store one micro-batch of updated keys (idempotent per batch id)."""
-    batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/batch_id={batch_id}")
+    root = table_dir.rstrip("/")
+    batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        latest = read_latest(batch.sparkSession, root, keys, schema)
+        latest.write.parquet(f"{root}/complete/{batch_id}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_complete(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """Last batch and path of the newest table that was written to its end."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/complete/*/_SUCCESS")
+    system = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [x.getPath().getParent() for x in system.globStatus(markers) or []]
+    return max(((int(x.getName().split("-")[0]), x.toString()) for x in folders), default=None)
 
 
 def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The current table: for each key, its row from the newest batch."""
-    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{table_dir.rstrip('/')}/changes")
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{table_dir.rstrip('/')}/changes")
+    if complete := newest_complete(spark, table_dir):
+        last, path = complete
+        rows = rows.where(F.col("batch_id") > last).unionByName(
+            spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(last).cast("long"))
+        )
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__row")
     )
     return latest.select(*keys, "__row.*")

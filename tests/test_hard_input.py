@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from mallscope.operators import malls, network, profiling, tables
+from mallscope.operators.common import row_numbers
+from mallscope.operators.mix import pareto_front
 from mallscope.operators.models import ols_report
 from mallscope.operators.timeseries import acf_pacf
 from mallscope.plans import footfall, scoring
@@ -80,3 +85,23 @@ def test_dated_rows_and_quarantine_hold_all_input(spark, data_dir, scratch):
 def test_mix_reports_leave_store_traffic_alone(spark, data_dir, report):
     files = getattr(scoring, report)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "people_window_flow" not in files
+
+
+@pytest.mark.parametrize("tile_rows", [7, 10_000])
+def test_pareto_front_with_ties_and_a_large_front(spark, tile_rows):
+    rng = random.Random(3)
+    rows = [(i, float(i), float(-i)) for i in range(60)]  # nobody dominates anybody
+    rows += [(100 + i, 5.0, -5.0) for i in range(3)]  # equal to one of the front
+    rows += [(200 + i, rng.uniform(0, 50), -60.0 - i) for i in range(40)] + [(300, None, 1e9)]
+    objectives = (("a", True), ("b", True))
+    found = pareto_front(spark.createDataFrame(rows, "id long, a double, b double"), "id", objectives, tile_rows)
+    valid = [r for r in rows if r[1] is not None]
+    best = {i for i, a, b in valid if not any(c >= a and d >= b and (c, d) != (a, b) for _, c, d in valid)}
+    assert sorted(r.id for r in found.collect()) == sorted(best)
+
+
+def test_row_numbers_split_ties(spark):
+    rows = [(i * 7919 % 500, 1.0 if i % 3 else float(i)) for i in range(500)]
+    found = row_numbers(spark.createDataFrame(rows, "id long, v double"), F.desc("v"), F.asc("id"))
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert {r.id: r.row_number for r in found.collect()} == {r[0]: n for n, r in enumerate(expected, 1)}

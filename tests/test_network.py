@@ -60,9 +60,10 @@ def brute_communities(edges, rounds):
     return {v: (lab, sizes[lab]) for v, lab in label.items()}
 
 
-def test_path_graph(spark):
+@pytest.mark.parametrize("pairs_at_once", [5, 1_000_000])
+def test_path_graph(spark, pairs_at_once):
     edges = spark.createDataFrame([(1, 2, 5), (2, 3, 5), (3, 4, 5)], "src bigint, dst bigint, weight bigint")
-    got = {r.store_code: r.betweenness for r in betweenness_centrality(edges).collect()}
+    got = {r.store_code: r.betweenness for r in betweenness_centrality(edges, pairs_at_once).collect()}
     assert got == {1: 0.0, 2: 2.0, 3: 2.0, 4: 0.0}
 
 

@@ -15,6 +15,7 @@ from mallscope.streaming.footfall import (
     store_daily_footfall_stream,
     store_daily_table,
 )
+from mallscope.streaming.upsert import newest_complete, read_latest, write_batch
 from tests.compare import assert_same_rows
 
 
@@ -49,16 +50,34 @@ def test_weekly_mall_stream_survives_restart(spark, data_dir, scratch):
     assert_same_rows(got, _expected(root, "stream_weekly_mall_footfall"))
 
 
-def test_daily_store_stream_equals_batch(spark, data_dir, scratch):
+def test_complete_tables_replace_the_change_history(spark, scratch):
+    schema = "k bigint, v bigint"
+    for batch in range(5):
+        rows = spark.createDataFrame([(batch, batch), (99, batch)], schema)
+        write_batch(rows, batch, f"{scratch}/upserts", ["k"], schema, compact_every=2)
+    assert newest_complete(spark, f"{scratch}/upserts")[0] == 3
+    latest = read_latest(spark, f"{scratch}/upserts", ["k"], schema)
+    assert sorted(map(tuple, latest.collect())) == [*((k, k) for k in range(5)), (99, 4)]
+    files = " ".join(latest.inputFiles())
+    assert "complete/3-" in files
+    # A batch that is replayed changes nothing.
+    write_batch(spark.createDataFrame([(3, 3), (99, 3)], schema), 3, f"{scratch}/upserts", ["k"], schema, compact_every=2)
+    assert sorted(map(tuple, read_latest(spark, f"{scratch}/upserts", ["k"], schema).collect()))[-1] == (99, 4)
+
+
+def test_daily_store_stream_survives_restart_and_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     pdf = pq.read_table(f"{root}/fact_stores.parquet")
     landing = f"{scratch}/landing"
     import os
 
     os.makedirs(landing)
-    _land(pdf, landing, 4)
-    run_to_end(
-        store_daily_footfall_stream(spark, f"{landing}/*.parquet", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=1)
-    )
+    half = pdf.num_rows // 2
+    _land(pdf.slice(0, half), landing, 2)
+    stream = store_daily_footfall_stream
+    run_to_end(stream(spark, f"{landing}/*.parquet", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=1))
+    # Restart after more files land.
+    _land(pdf.slice(half), landing, 3, start=2)
+    run_to_end(stream(spark, f"{landing}/*.parquet", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=1))
     got = [tuple(r) for r in store_daily_table(spark, f"{scratch}/table").collect()]
     assert_same_rows(got, _expected(root, "stream_store_daily_footfall"))
