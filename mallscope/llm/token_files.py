@@ -22,6 +22,8 @@ from mallscope.llm.common import texts
 
 #: Ids per frame before it is closed; a longer document fills a frame alone.
 FRAME_IDS = 250_000
+#: Frames that one task reads, of about a megabyte each.
+FRAMES_PER_TASK = 64
 #: Characters of text parts whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED = 8_000_000
 #: Magic numbers of the public seekable format for zstandard: skippable frame, and end of the seek table.
@@ -193,7 +195,9 @@ def read_tokens(frames: DataFrame) -> DataFrame:
                 columns = [pa.array(ids, pa.int64()), pa.array(starts), pa.array([x.tobytes() for x in tokens], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "tokens"])
 
-    placed = frames.select("path", "at", "size", "start").repartition("path", "at")
+    # Rows of frames are too small for adaptive execution to see the work behind them, so the number of tasks is set.
+    tasks = 1 + frames.count() // FRAMES_PER_TASK
+    placed = frames.select("path", "at", "size", "start").repartition(tasks, "path", "at")
     return placed.mapInArrow(run, "doc_id long, start long, tokens binary")
 
 
