@@ -42,10 +42,11 @@ class WordEncoder:
 
     def __init__(self, config: str):
         self.tokenizer = Tokenizer.from_str(config)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         # In a byte-level vocabulary, every character of a token stands for one byte.
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():  # these are spelled as in the text
+            self.n_bytes[i] = len(token.content.encode())
         self.known: dict[str, bytes] = {}
         self.held = 0
 

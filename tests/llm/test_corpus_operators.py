@@ -90,9 +90,12 @@ def test_strings_of_one_anchor_merge_across_suffix_arrays(monkeypatch):
     assert whole.any() and (passage_dedup.earlier_strings(blocks, docs) == whole).all()
 
 
-def test_token_files_round_trip(docs, texts, scratch):
+def test_token_files_round_trip(spark, docs, texts, scratch):
     tokenizer = Tokenizer.from_file(file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    # Made up for the test: a text that spells out the vocabulary's special token, before all others.
+    texts = texts | {-1: "one<|endoftext|>two <|endoftext|>\n three"}
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(-1, texts[-1])], "doc_id long, text string"))
+    assert tokenizer.encode(texts[-1], add_special_tokens=False).ids.count(50256) == 2
     frames = token_files.write_tokens(docs, file("byte_bpe_50k.json"), scratch, 2)
     found, start = by_id(token_files.token_digests(token_files.read_tokens(frames))), 0
     for d in sorted(texts):
@@ -108,7 +111,7 @@ def test_words_are_told_apart_like_in_whole_texts():
     texts = ["".join(rng.choices(some, k=rng.randrange(30))) for _ in range(5000)]
     with open(file("byte_bpe_50k.json"), encoding="utf-8") as config:
         encoder = token_files.WordEncoder(config.read())
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    whole = Tokenizer.from_file(file("byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
