@@ -148,7 +148,7 @@ class Shard:
         """Whether each byte is covered by a string of an earlier document; ``masks``: such strings of each block."""
         low = np.maximum(self.at - REACH, self.starts[self.owner])
         high = np.minimum(self.at, self.ends[self.owner] - WIDTH)
-        later = self.owner > self.block_doc[self.kind]  # an earlier document of this shard has the same block
+        later = self.docs[self.owner] > self.docs[self.block_doc[self.kind]]  # an earlier document of this shard has the same block
         change = np.zeros(len(self.data) + 1, np.int64)
         np.add.at(change, low[later], 1)
         np.add.at(change, high[later] + 1, -1)

@@ -80,6 +80,13 @@ def test_passages_match_brute_force(docs, texts, monkeypatch, shard_bytes, rows)
         assert tuple(found[d]) == (d, len(text), gone.sum(), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_rows_that_repeat_a_document_keep_their_passages(spark):
+    text = sentence(random.Random(3), 40)
+    df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    found = passage_dedup.remove_repeated_passages(df).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, text), (1, text), (2, "")]
+
+
 def test_strings_of_one_anchor_merge_across_suffix_arrays(monkeypatch):
     rng = np.random.default_rng(1)
     blocks = rng.integers(0, 2, (60, passage_dedup.BLOCK)).astype(np.uint8)
