@@ -94,7 +94,9 @@ class Codec:
         for segment, expected in zip(new, self.library.encode([x.replace(SPACE, " ") for x in new], num_threads=1)):
             ids = self.merge(self.prefix + segment)
             # The library gives an empty text no space mark, so a mark at a text's end can't be checked alone.
-            known[segment] = ids if not segment or list(ids) == expected else tuple(expected)
+            if segment and list(ids) != expected:
+                raise ValueError(f"merging {segment!r} gives ids {list(ids)}, but the library gives {expected}")
+            known[segment] = ids
         return [list(chain.from_iterable(map(known.__getitem__, x))) for x in split]
 
 

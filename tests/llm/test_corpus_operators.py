@@ -134,6 +134,14 @@ def test_merges_equal_the_library(docs, texts):
         assert merged == ids
 
 
+def test_merges_that_differ_from_the_library_are_an_error(monkeypatch):
+    with open(file("piece_bpe_32k.model"), "rb") as model:
+        codec = sentencepiece_codec.Codec(model.read())
+    monkeypatch.setattr(codec, "merge", lambda text: (0,))
+    with pytest.raises(ValueError, match="'word'"):
+        codec.encode(["word"])
+
+
 def test_simhash_matches_brute_force(docs, texts, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "TILE", 3)
     found, prints = by_id(simhash_dedup.simhash_groups(docs)), {}
