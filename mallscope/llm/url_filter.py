@@ -17,9 +17,10 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Symbols of the language models; digits count as 0, anything else as one further symbol.
-SYMBOLS = "^abcdefghijklmnopqrstuvwxyz0/.-_=%~"
-BASE = len(SYMBOLS) + 1
+#: Times that a context must have been seen before the language models use it; else they use a shorter one.
+SEEN = 4
+#: Probability of any character where a model has seen nothing.
+UNSEEN = 1 / 256
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,46 +40,47 @@ def _by_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]],
     return found
 
 
-def _trigrams(host: Column, path: Column) -> Column:
-    """Codes of all symbol triples of the URL, one per character, with two start symbols before it."""
-    text = F.translate(F.concat(F.lit("^^"), host, F.translate(path, UPPER, LOWER)), "123456789", "000000000")
-    codes = F.transform(F.split(text, ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(SYMBOLS), c)))
-    triples = F.arrays_zip(
-        codes.alias("a"), F.slice(codes, 2, F.length(text)).alias("b"), F.slice(codes, 3, F.length(text)).alias("c")
-    )
-    code = F.transform(triples, lambda t: (t["a"] * BASE + t["b"]) * BASE + t["c"])
-    return F.filter(code, lambda x: x.isNotNull())
+def _with_grams(urls: DataFrame, longest: int) -> DataFrame:
+    """One row per character of each URL: ``gram`` holds it after up to ``longest`` characters of context.
+
+    A start mark precedes the URL.  Empty URLs have one row without a gram.
+    """
+    text = urls.withColumn("text", F.concat(F.lit("^"), "host", "path"))
+    places = F.when(F.length("text") > 1, F.sequence(F.lit(2), F.length("text")))
+    at = F.col("at")
+    gram = F.substring("text", F.greatest(at - longest, F.lit(1)), F.least(at, F.lit(longest + 1)))
+    return text.withColumn("at", F.explode_outer(places)).withColumn("gram", gram).drop("text", "at")
 
 
 def _log_ratio(counts: DataFrame) -> DataFrame:
-    """``(gram, ratio)``: log-probability of each triple's last symbol among accepted minus rejected URLs.
+    """``(gram, ratio)``: log-probability of each gram's last character among accepted minus rejected URLs.
 
-    Each class has a variable-order Markov model: the estimate after two
-    symbols is interpolated with the one after one symbol and so on, and a
-    context weighs more the more often it was seen and the fewer different
-    symbols followed it.  The table has ``BASE ** 3`` rows at any input size.
+    Each class has a variable-order Markov model: the estimate after a context
+    is interpolated with the one after the context without its first character
+    and so on, and a context weighs more the more often it was seen and the
+    fewer different characters followed it.
     """
-    spark = counts.sparkSession
-    table = spark.range(BASE**3).select(F.col("id").alias("gram")).join(counts, "gram", "left")
-    ratio = F.lit(0.0)
-    for verdict, sign in (("allow", 1), ("block", -1)):
-        p = F.lit(1.0 / BASE)
-        for order in (0, 1, 2):  # length of the context
-            # Of a triple abc, the last (order + 1) symbols identify the event, the first of those the context.
-            event = F.col("gram") % (BASE ** (order + 1))
-            context = F.floor(event / BASE)
-            seen = f"{verdict}_{order}"
-            table = table.withColumn(seen, F.sum(F.coalesce(verdict, F.lit(0))).over(Window.partitionBy(event)))
-            # An event of a shorter context stands in several rows: count it by its first one.
-            first = F.col("gram") < BASE ** (order + 1)
-            per_context = Window.partitionBy(context)
-            table = table.withColumn(f"{seen}_all", F.sum(F.when(first, F.col(seen)).otherwise(0)).over(per_context))
-            kinds = F.when(first & (F.col(seen) > 0), 1).otherwise(0)
-            table = table.withColumn(f"{seen}_kinds", F.sum(kinds).over(per_context))
-            weight = F.col(f"{seen}_all") + F.col(f"{seen}_kinds")
-            p = F.when(weight > 0, (F.col(seen) + F.col(f"{seen}_kinds") * p) / weight).otherwise(p)
-        ratio = ratio + sign * F.log(p)
-    return table.select("gram", ratio.alias("ratio"))
+    sizes = F.explode(F.sequence(F.lit(1), F.length("gram")))
+    ends, event = counts.select("*", sizes.alias("size")), F.right("gram", F.col("size"))
+    events = ends.groupBy(event.alias("event")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    # A column of its own, so that all sums share one shuffle.
+    events = events.withColumn("context", F.left("event", F.length("event") - 1))
+    context = Window.partitionBy("context")
+    for verdict in ("allow", "block"):
+        events = events.withColumn(f"{verdict}_all", F.sum(verdict).over(context))
+        events = events.withColumn(f"{verdict}_kinds", F.count_if(F.col(verdict) > 0).over(context))
+    events = events.where(F.col("allow_all") + F.col("block_all") >= SEEN).drop("context")
+    found = ends.select("gram", "size").join(events, event == F.col("event")).groupBy("gram")
+    steps = found.agg(F.sort_array(F.collect_list(F.struct("size", *events.columns[1:]))).alias("steps"))
+
+    def log_p(verdict: str) -> Column:
+        def longer(p: Column, step: Column) -> Column:
+            weight = step[f"{verdict}_all"] + step[f"{verdict}_kinds"]
+            return F.when(weight > 0, (step[verdict] + step[f"{verdict}_kinds"] * p) / weight).otherwise(p)
+
+        return F.log(F.aggregate("steps", F.lit(UNSEEN), longer))
+
+    return steps.select("gram", (log_p("allow") - log_p("block")).alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -87,7 +89,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     The longest fitting rule decides.  Other URLs get the verdict of two
     character language models, one trained on the URLs that the rules accept
     and one on those that they reject: ``score`` is the mean difference of
-    their log-likelihoods per character, and the URL is allowed if it reaches
+    their log-likelihoods per character.  The models look back as far as the
+    URLs repeat often enough, at most by the binary logarithm of all distinct
+    URLs' total length, so they grow with the input.  A URL is allowed if it reaches
     the threshold that separates the two classes best on a fifth of the ruled
     URLs, which training leaves out.  A null or empty URL scores 0; with no
     ruled URLs of both classes the threshold is 0.  Repeated rows and page
@@ -100,17 +104,18 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
         "by_rule", _by_rule(F.col("host"), F.col("path"), rules, lambda r: r[0])
     )
     # One row per distinct address: page counts don't weigh the models, and hot URLs are scored once.
-    urls = ruled.select("host", "path", "by_rule").distinct()
     held_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
-    grams = urls.withColumn("held_out", held_out).withColumn("gram", F.explode_outer(_trigrams(F.col("host"), F.col("path"))))
+    urls = materialised(ruled.select("host", "path", "by_rule").distinct().withColumn("held_out", held_out))
+    size = urls.agg(F.sum(F.length("host") + F.length("path"))).first()[0] or 0
+    grams = _with_grams(urls, size.bit_length())
+    label = F.when(~F.col("held_out"), F.col("by_rule"))
     counts = (
-        grams.where("by_rule is not null and not held_out")
+        grams.where("gram is not null")
         .groupBy("gram")
-        .agg(F.count_if(F.col("by_rule") == "allow").alias("allow"), F.count_if(F.col("by_rule") == "block").alias("block"))
+        .agg(F.count_if(label == "allow").alias("allow"), F.count_if(label == "block").alias("block"))
     )
-    ratios = materialised(_log_ratio(counts))  # BASE ** 3 rows
     scored = materialised(
-        grams.join(F.broadcast(ratios), "gram", "left")
+        grams.join(_log_ratio(counts), "gram", "left")
         .groupBy("host", "path", "by_rule", "held_out")
         .agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
     )
@@ -124,12 +129,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
 
 
 def _threshold(labelled: DataFrame) -> DataFrame:
-    """One row: the score, in steps of 0.01, with the best mean of both classes' hit rates."""
+    """One row: the score, in steps of 0.01, with the best mean of both classes' hit rates; of several the one nearest 0."""
     steps = labelled.groupBy(F.round("score", 2).alias("step")).agg(  # a few thousand steps at most
         F.count_if(F.col("by_rule") == "allow").alias("good"), F.count_if(F.col("by_rule") == "block").alias("bad")
     )
     below, whole = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     hits = (F.sum("good").over(whole) - F.coalesce(F.sum("good").over(below), F.lit(0))) / F.sum("good").over(whole)
     rejected = F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.sum("bad").over(whole)
-    best = steps.select("step", F.try_add(hits, rejected).alias("rate")).where("rate is not null")
+    # All scores above the step below separate the classes alike.
+    nearest = F.greatest(F.max("step").over(below) + 0.01, F.least("step", F.lit(0.0)))
+    best = steps.select(nearest.alias("step"), F.try_add(hits, rejected).alias("rate")).where("rate is not null")
     return best.agg(F.coalesce(F.max_by(F.col("step"), F.struct("rate", -F.abs("step"))), F.lit(0.0)).alias("threshold"))

@@ -262,6 +262,17 @@ def test_url_rules_and_model(spark):
     assert np.mean([(r.verdict == "allow") == r.path.startswith("/fr/") for r in free]) > 0.9
 
 
+def test_url_model_tells_digits_apart_by_distant_characters(spark):
+    """Each digit is as frequent among accepted as among rejected URLs; only the folder before ``/page/`` decides."""
+    rng = random.Random(6)
+    good, bad = ("/a/page/1", "/b/page/2"), ("/a/page/2", "/b/page/1")
+    rules = [("allow", "com", x) for x in good] + [("block", "com", x) for x in bad]
+    urls = [f"http://{sentence(rng, 1)}.{end}{path}" for _ in range(100) for end in ("com", "net") for path in good + bad]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    free = [r for r in url_filter.filter_urls(df, rules).collect() if not r.rule]
+    assert len(free) == 400 and np.mean([(r.verdict == "allow") == (r.path in good) for r in free]) > 0.9
+
+
 def test_empty_tables(docs, spark, scratch):
     none = docs.limit(0)
     assert passage_dedup.remove_repeated_passages(none).count() == 0
