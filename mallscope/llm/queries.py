@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.llm import (
+    collocations,
     embedding_dedup,
     license_scan,
     line_dedup,
     mixing,
+    packing,
     passage_dedup,
     quality_rules,
     sentencepiece_codec,
@@ -25,7 +27,7 @@ from mallscope.llm import (
 )
 from mallscope.llm.common import work_dir
 
-#: Token that ends each document in token files.
+#: Token that ends each document in token files and packed sequences.
 END_OF_DOCUMENT = 2
 
 
@@ -89,3 +91,14 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-copy group of each document."""
     return simhash_dedup.simhash_groups(table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 1024 tokens."""
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    return packing.piece_digests(pieces)
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The most telling phrases of two to four words in each language."""
+    return collocations.mine_collocations(table(spark, root, "documents"))
