@@ -30,9 +30,12 @@ REMEMBERED = 8_000_000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAMES = "path string, frame long, at long, size long, first_doc long, last_doc long, n_tokens long"
 
-#: White space with the word after it.  The byte-level split always cuts where a word ends.  Separators
-#: 1C to 1F are white space to Python, but not to the tokenizers library.
-PART = re.compile(r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|\s+")
+#: White space with the word after it, and full stops and commas that end a word, so that a word is learned
+#: once however it ends.  The byte-level split always cuts at these places.  Separators 1C to 1F are white
+#: space to Python, but not to the tokenizers library.
+PART = re.compile(
+    r"(?<=[^\W_])[.,]+(?=[^\S\x1C-\x1F]|\Z)|[^\S\x1C-\x1F]*(?:[^\W_]+(?=[.,\s])|[\S\x1C-\x1F]+)|\s+"
+)
 #: Parts that can stand one after another in a text without a change of their tokens.
 JOINABLE = re.compile(r"[^\S\x1C-\x1F].*\S", re.DOTALL)
 
