@@ -13,7 +13,7 @@ import pickle
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import merge
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -110,22 +110,14 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class Filter:
     """Bloom filter over words or pairs of words; it holds all that were put in, and hardly any other."""
 
-    def __init__(self, counts: DataFrame):
-        """Fill from ``(lang, phrase)`` rows: tasks set the bits, the driver gets at most ``FILTER_BITS`` of them."""
-        self.size = size = min(FILTER_BITS, 1 << (16 * counts.count() + 64).bit_length())
-
-        def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                langs, phrases = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("lang", "phrase"))
-                words = [word_hashes(g, p.split(b" ")) for g, p in zip(langs, phrases)]
-                hashes = np.array([w[0] if len(w) == 1 else pair_hashes(*w[:, None])[0] for w in words], np.uint64)
-                places = np.concatenate(Filter.places(hashes, size))
-                bit = np.left_shift(np.uint64(1), places & np.uint64(63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((places >> np.uint64(6)).view(np.int64)), pa.array(bit)], ["at", "bit"])
-
-        found = counts.select("lang", "phrase").mapInArrow(bits, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits"))
-        table = found.toArrow()
-        self.bits = np.zeros(size // 64, np.int64)
+    def __init__(self, hashes: DataFrame):
+        """Fill from a column ``hash``: tasks set the bits, the driver gets at most ``FILTER_BITS`` of them."""
+        self.size = min(FILTER_BITS, 1 << (16 * hashes.count() + 64).bit_length())
+        places = F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("place")
+        place = hashes.select(places).select(F.col("place").bitwiseAND(F.lit(self.size - 1)).alias("place"))
+        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+        table = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(self.size // 64, np.int64)
         self.bits[table.column("at").to_numpy()] = table.column("bits").to_numpy()
 
     @staticmethod
@@ -158,36 +150,45 @@ def words_and_breaks(texts: Iterable[bytes]) -> list[bytes]:
 
 
 class Shard:
-    """Phrases of one language that a task has found."""
+    """What a task has found in the texts of one language."""
 
-    def __init__(self, lang: bytes, held: Filter, longer: bool):
-        self.lang, self.held, self.longer = lang, held, longer
+    def __init__(self, lang: bytes, held: Filter):
+        self.lang, self.held = lang, held
         self.numbers, self.hashes, self.places, self.size = Numbers(), np.zeros(0, np.uint64), [], 0
 
-    def add(self, texts: list[bytes]) -> None:
-        """Note all places of pairs of frequent words, or of three and four words in which every pair is frequent."""
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and hashes of all words and breaks of some texts."""
         words = words_and_breaks(texts)
         ids = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
         new = islice(self.numbers, len(self.hashes), None)
         self.hashes = np.concatenate([self.hashes, word_hashes(self.lang, new)])
-        hashes, word = self.hashes[ids], ids > 0
-        if self.longer:
-            fits = word[:-1] & word[1:]
-            fits[fits] = self.held.has(pair_hashes(hashes[:-1][fits], hashes[1:][fits]))
-            at = np.flatnonzero(fits[:-1] & fits[1:])
-            four = at[at + 2 < len(fits)]
-            four = four[fits[four + 2]]
-            found = np.full((len(at) + len(four), 4), -1, np.int32)
-            found[: len(at), :3] = ids[at[:, None] + np.arange(3)]
-            found[len(at) :] = ids[four[:, None] + np.arange(4)]
-        else:
-            fits = word & self.held.has(hashes)
-            at = np.flatnonzero(fits[:-1] & fits[1:])
-            found = ids[at[:, None] + np.arange(2)]
+        return ids, self.hashes[ids]
+
+    def keep(self, found: np.ndarray) -> None:
         self.places.append(found)
         self.size += len(found)
 
-    def items(self) -> Iterator[tuple[Key, int]]:
+    def add_pairs(self, texts: list[bytes]) -> None:
+        """Note the hashes of all pairs of frequent words."""
+        ids, hashes = self.read(texts)
+        fits = (ids > 0) & self.held.has(hashes)
+        at = np.flatnonzero(fits[:-1] & fits[1:])
+        self.keep(pair_hashes(hashes[at], hashes[at + 1]))
+
+    def add_phrases(self, texts: list[bytes]) -> None:
+        """Note all places of phrases of two to four words in which every pair is frequent."""
+        ids, hashes = self.read(texts)
+        fits = (ids[:-1] > 0) & (ids[1:] > 0)
+        fits[fits] = self.held.has(pair_hashes(hashes[:-1][fits], hashes[1:][fits]))
+        at = np.flatnonzero(fits)
+        for size in (2, 3, 4):
+            found = np.full((len(at), 4), -1, np.int32)
+            found[:, :size] = ids[at[:, None] + np.arange(size)]
+            self.keep(found)
+            at = at[at + size - 1 < len(fits)]
+            at = at[fits[at + size - 1]]
+
+    def phrases(self) -> Iterator[tuple[Key, int]]:
         """The phrases in ascending order, with the number of their places."""
         words = sorted(self.numbers)
         rank = np.full(len(words) + 1, -1, np.int32)  # the last one stands for no word
@@ -219,7 +220,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             del counts[b"."]
             columns = [pa.array([lang] * len(counts), pa.binary()), pa.array(counts.keys(), pa.binary())]
             columns = [x.cast(pa.string()) for x in columns] + [pa.array(counts.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+            columns.append(pa.array(word_hashes(lang, counts).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "hash"])
         found.clear()
 
     for lang, texts in _texts(batches):
@@ -229,10 +231,47 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from send()
 
 
+def _scan(held: Filter, add: Callable, send: Callable):
+    """Task that lets ``add`` note what it seeks in all texts; ``send`` turns full shards into rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards: dict[bytes, Shard] = {}
+        for lang, texts in _texts(batches):
+            if lang not in shards:
+                shards[lang] = Shard(lang, held)
+            add(shards[lang], texts)
+            if sum(x.size + len(x.numbers) for x in shards.values()) > HELD:
+                yield from send(shards)
+                shards = {}
+        if shards:
+            yield from send(shards)
+
+    return run
+
+
+def _frequent_pairs(texts: DataFrame, held: Filter, least: int) -> DataFrame:
+    """Hashes of the pairs of words that stand in all texts at least ``least`` times."""
+
+    def send(shards: dict[bytes, Shard]) -> Iterator[pa.RecordBatch]:
+        found, n = np.unique(np.concatenate([p for x in shards.values() for p in x.places]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    counted = texts.mapInArrow(_scan(held, Shard.add_pairs, send), "hash long, n long")
+    return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
+
+
 def _sliced(items: Iterable[tuple[Key, int]], borders: list[Key]) -> Iterator[tuple[int, bytes]]:
     """The automaton of each range that ``items``, in ascending order, fall into."""
-    for at, part in groupby(items, lambda item: bisect_right(borders, item[0])):
-        yield at, pickle.dumps(Automaton(part))
+    at = 0
+
+    def place(item: tuple[Key, int]) -> int:
+        nonlocal at
+        while at < len(borders) and borders[at] <= item[0]:
+            at += 1
+        return at
+
+    for found, part in groupby(items, place):
+        yield found, pickle.dumps(Automaton(part))
 
 
 def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
@@ -244,24 +283,12 @@ SENT = pa.schema([("at", pa.int32()), ("asker", pa.int32()), ("automaton", pa.bi
 SENT_SQL = "at int, asker int, automaton binary"
 
 
-def _counted(docs: DataFrame, held: Filter, longer: bool, borders: list[Key], least: int) -> DataFrame:
-    """``(at, lang, phrase, n)`` of the phrases that stand in all texts at least ``least`` times."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[bytes, Shard] = {}
-
-        def send() -> Iterator[pa.RecordBatch]:
-            items = chain.from_iterable(shards[lang].items() for lang in sorted(shards))
-            yield from _batch(((at, 0, automaton) for at, automaton in _sliced(items, borders)), SENT).to_batches()
-            shards.clear()
+def _phrases(texts: DataFrame, held: Filter, borders: list[Key], least: int) -> DataFrame:
+    """``(at, lang, phrase, n)`` of the phrases of two to four words that stand in all texts at least ``least`` times."""
 
-        for lang, texts in _texts(batches):
-            if lang not in shards:
-                shards[lang] = Shard(lang, held, longer)
-            shards[lang].add(texts)
-            if sum(x.size + len(x.numbers) for x in shards.values()) > HELD:
-                yield from send()
-        yield from send()
+    def send(shards: dict[bytes, Shard]) -> Iterator[pa.RecordBatch]:
+        items = chain.from_iterable(shards[lang].phrases() for lang in sorted(shards))
+        yield from _batch(((at, 0, automaton) for at, automaton in _sliced(items, borders)), SENT).to_batches()
 
     schema = pa.schema([("at", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
@@ -269,7 +296,7 @@ def _counted(docs: DataFrame, held: Filter, longer: bool, borders: list[Key], le
         summed = union(map(pickle.loads, table.column("automaton").to_pylist()))
         return _batch(((key[0].as_py(), k[0].decode(), b" ".join(k[1:]).decode(), n) for k, n in summed if n >= least), schema)
 
-    sent = docs.mapInArrow(count, SENT_SQL).repartition(len(borders) + 1, "at")
+    sent = texts.mapInArrow(_scan(held, Shard.add_phrases, send), SENT_SQL).repartition(len(borders) + 1, "at")
     return sent.groupBy("at").applyInArrow(unite, "at int, lang string, phrase string, n long")
 
 
@@ -342,20 +369,20 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
     first of several such cuts holds.  Phrases inside a longer one that stands at
     least ``covered`` percent as often are dropped.  ``n`` is the number of all words of the language.
 
-    All texts are counted, in three passes: words, pairs, longer phrases.  A
-    phrase can't be frequent if a part isn't, so each pass sends only phrases
-    whose parts passed the last one.  Null texts are empty, a null language is
+    All texts are read three times: for words, for hashes of pairs, and for
+    phrases.  A phrase can't be frequent if a part isn't, so each pass counts
+    only what is made of frequent parts.  Null texts are empty, a null language is
     ``und``, repeated rows count again, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.mapInArrow(_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    words = materialised(words)
+    words = texts.mapInArrow(_words, "lang string, phrase string, n long, hash long").groupBy("lang", "phrase")
+    words = materialised(words.agg(F.sum("n").alias("n"), F.max("hash").alias("hash")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("all_words"))
     frequent = words.where(F.col("n") >= least)
     borders = _borders(texts, words.agg(F.sum("n")).first()[0] or 0)
-    pairs = materialised(_counted(texts, Filter(frequent), False, borders, least))
-    longer = _counted(texts, Filter(pairs), True, borders, least)
+    pairs = materialised(_frequent_pairs(texts, Filter(frequent), least))
+    phrases = _phrases(texts, Filter(pairs), borders, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -363,9 +390,9 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
             at = pa.array([bisect_right(borders, key) for key in keys], pa.int32())
             yield pa.RecordBatch.from_arrays([at, *batch.columns], ["at", *batch.schema.names])
 
-    placed = frequent.mapInArrow(place, "at int, lang string, phrase string, n long")
+    placed = frequent.drop("hash").mapInArrow(place, "at int, lang string, phrase string, n long")
     folder = work_dir(spark, "phrases")
-    placed.unionByName(pairs).unionByName(longer).write.parquet(folder)
+    placed.unionByName(phrases).write.parquet(folder)
     counts = spark.read.parquet(folder)
 
     word = F.split("phrase", " ")
