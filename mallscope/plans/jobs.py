@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -62,14 +63,18 @@ def default_processed_dir(spark: SparkSession) -> str:
 
 
 def raw_to_intermediate(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    fmt: str = "parquet",
+    publish: Callable[[DataFrame, str, str, str], str] = publish_table,
 ) -> DataFrame:
     """Clean the seven raw extracts into the intermediate layer and report row counts.
 
     Each table is read, conformed by position (a wrong width fails before
     anything is written), deduplicated and published as a new complete
-    version that replaces the last one.  A stopped run leaves only hidden
-    files beside complete tables, so a rerun never doubles or loses rows.
+    version by ``publish``.  A stopped run leaves each table in its old or its
+    new version, so a rerun never doubles or loses rows.
     Rows are counted in the files' footers, which a repeated task can't
     change.  Returns ``(table_name, rows_in, rows_out, duplicates_removed)``.
     """
@@ -78,17 +83,17 @@ def raw_to_intermediate(
     # Conforming is lazy but checks every table's width before any write.
     conformed = {t: cleaning.conform(read_raw(spark, raw_dir, t, fmt), t) for t in TABLE_NAMES}
 
-    def publish(table: str) -> tuple[str, int, int, int]:
-        publish_table(cleaning.drop_duplicate_rows(conformed[table]), out_dir, table, version)
+    def clean_table(table: str) -> tuple[str, int, int, int]:
+        path = publish(cleaning.drop_duplicate_rows(conformed[table]), out_dir, table, version)
         rows_in = read_raw(spark, raw_dir, table, fmt).count()
-        rows_out = read_intermediate(spark, out_dir, table).count()
+        rows_out = spark.read.parquet(path).count()
         return table, rows_in, rows_out, rows_in - rows_out
 
     # The seven writes are independent Spark jobs; submitting them from
     # threads lets small dimension tables run beside the fact tables.  The
     # threads inherit the caller's job group, so cancelling it stops them all.
     with ThreadPoolExecutor(max_workers=len(conformed)) as pool:
-        counts = list(pool.map(inheritable_thread_target(spark)(publish), conformed))
+        counts = list(pool.map(inheritable_thread_target(spark)(clean_table), conformed))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),

@@ -1,10 +1,12 @@
 """Intermediate tables with all-or-nothing publication.
 
-A table is written to a folder of its own under ``<root>/_versions``, which
-Spark's readers skip, and moved to ``<root>/<table>`` once it is complete.  The
-version it replaces moves to ``_versions`` first.  So a plain read of
-``<root>/<table>`` always sees one complete version, a stopped run leaves only
-hidden files, and a rerun replaces tables instead of adding to them.
+Each write of a table is a version in a folder of its own,
+``<root>/<table>/_versions/<version>``, which is never moved or changed.  An
+empty file ``<root>/<table>/_published/<version>`` makes a complete version
+public; creating it is a single step on every storage.  Readers take the newest
+public version.  So a run that stops at any point leaves the old or the new
+version readable, a rerun replaces tables instead of adding to them, and
+tables that are being read stay as they are.
 """
 
 from __future__ import annotations
@@ -14,9 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MARKER = "_SUCCESS"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,45 +23,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    fs, path = _fs(spark, target)
-    fs.mkdirs(path.getParent())
-    if not fs.rename(_fs(spark, source)[1], path):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def new_version_id() -> str:
     """A version id that sorts after every earlier one."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, root: str, table: str) -> str | None:
-    """Path of the complete version of ``table`` that readers see, or None."""
-    path = f"{root.rstrip('/')}/{table}"
-    fs, marker = _fs(spark, f"{path}/{_MARKER}")
-    return path if fs.exists(marker) else None
+    """Path of the newest public version of ``table``, a plain Parquet folder, or None."""
+    folder = f"{root.rstrip('/')}/{table}"
+    fs, published = _fs(spark, f"{folder}/_published")
+    if not fs.exists(published):
+        return None
+    versions = [marker.getPath().getName() for marker in fs.listStatus(published)]
+    return f"{folder}/_versions/{max(versions)}" if versions else None
 
 
 def write_version(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
-    """Write ``df`` as a hidden version of ``table`` and return its path."""
-    path = f"{root.rstrip('/')}/_versions/{table}/{version or new_version_id()}"
+    """Write ``df`` as a version of ``table`` that no reader sees yet and return its path."""
+    path = f"{root.rstrip('/')}/{table}/_versions/{version or new_version_id()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def publish_table(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
     """Write ``df`` and make it the version of ``table`` that readers see; return its path."""
-    spark, path = df.sparkSession, f"{root.rstrip('/')}/{table}"
-    written = write_version(df, root, table, version)
-    fs, current = _fs(spark, path)
-    if fs.exists(current):
-        _move(spark, path, f"{root.rstrip('/')}/_versions/{table}/replaced-{new_version_id()}")
-    _move(spark, written, path)
+    path = write_version(df, root, table, version)
+    fs, marker = _fs(df.sparkSession, path.replace("/_versions/", "/_published/"))
+    fs.create(marker, True).close()
     return path
 
 
 def read_intermediate(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read the complete version of an intermediate table."""
+    """Read the newest public version of an intermediate table; later versions don't change what was read."""
     path = latest_version(spark, root, table)
     if path is None:
         raise FileNotFoundError(f"no complete version of {table} under {root}")

@@ -4,18 +4,44 @@ from __future__ import annotations
 
 import pytest
 
-from mallscope.plans.jobs import intermediate_report, raw_to_intermediate
+from mallscope.plans.jobs import clean_dim_malls, intermediate_report, raw_to_intermediate
 from mallscope.sources.csv import csv_scan, csv_sink
 from mallscope.sources.layers import latest_version, publish_table, read_intermediate, write_version
 
 
-def test_plain_reads_see_one_complete_version(spark, scratch):
+def test_readers_see_one_complete_version_wherever_a_run_stops(spark, scratch, monkeypatch):
+    assert latest_version(spark, scratch, "t") is None
     publish_table(spark.range(5), scratch, "t")
-    write_version(spark.range(100), scratch, "t")  # a stopped run gets this far
+    earlier = read_intermediate(spark, scratch, "t")
+
+    class Stopped(Exception):
+        """The run ends here."""
+
+    class Torn:
+        columns = ["id"]
+        sparkSession = spark
+
+        @property
+        def write(self):
+            spark.range(3).write.parquet(f"{scratch}/t/_versions/9-torn")  # a part of the rows
+            raise Stopped
+
+    with pytest.raises(Stopped):  # while files are written
+        publish_table(Torn(), scratch, "t")
+    assert read_intermediate(spark, scratch, "t").count() == 5
+    write_version(spark.range(100), scratch, "t")  # before the version is made public
     assert read_intermediate(spark, scratch, "t").count() == 5
     publish_table(spark.range(7).withColumnRenamed("id", "other"), scratch, "t")
-    plain = spark.read.parquet(f"{scratch}/t")
+    plain = spark.read.parquet(latest_version(spark, scratch, "t"))
     assert (plain.columns, plain.count()) == (["other"], 7)
+    assert earlier.count() == 5  # an earlier result stays readable
+
+
+def test_results_of_a_job_outlive_its_next_run(spark, data_dir, scratch):
+    first = clean_dim_malls(spark, f"{data_dir}/odd", scratch)
+    rows = first.count()
+    clean_dim_malls(spark, f"{data_dir}/odd", scratch)
+    assert first.count() == rows > 0
 
 
 def test_job_counts_and_rerun(spark, data_dir, scratch):
