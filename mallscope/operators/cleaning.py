@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from mallscope.functions.missing import normalise_column
 from mallscope.schemas import FEEDS, TABLES
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Apply ``table``'s declared names and types by position.
 
     Any width other than the declared one is an error.  Missing tokens and
     NaN become NULL; nothing else changes (text keeps case and padding, dates
-    stay text, repeated rows stay).
+    stay text, repeated rows stay).  ``types`` replaces declared types by column name.
     """
-    spec = (TABLES | FEEDS)[table]
+    spec = [(name, (types or {}).get(name, dtype)) for name, dtype in (TABLES | FEEDS)[table]]
     if len(df.columns) != len(spec):
         raise ValueError(
             f"{table}: expected {len(spec)} columns, found {len(df.columns)}: {df.columns}"

@@ -45,31 +45,47 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))
 
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """Type each text column from all its values: integer, else double, else text.
-
-    Whole numbers beyond the range of bigint count as doubles.  NULLs do not vote.  One aggregate counts, per column, the present values
-    that are not integer text and those that are not numeric text; the
-    columns are then cast.  Text such as ``5F`` or ``12d`` stays text (a plain
+def column_kinds(df: DataFrame) -> dict[str, tuple[str, str]]:
+    """Kind and storage type of each text column, from all its values.
+
+    ``integer``: every value is a whole number without a decimal point, of any
+    size; ``float``: every other value is a decimal number, with or without an
+    exponent, or there are no values; else ``text``.  NULLs do not vote.  Whole
+    numbers are stored as ``bigint`` if all fit, else as ``decimal(38,0)``, and
+    beyond 38 digits as text.  One aggregate counts the values that speak
+    against each kind.  Text such as ``5F`` or ``12d`` stays text (a plain
     ``try_cast`` would read ``5F`` as a number).
     """
-    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    if not text_cols:
-        return df
+    names = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    if not names:
+        return {}
     aggs = []
-    for c in text_cols:
-        col = F.col(f"`{c}`")
-        aggs.append(F.count_if(col.isNotNull() & (~col.rlike(_INTEGER_TEXT) | col.try_cast("bigint").isNull())).alias(f"i{len(aggs)}"))
-        aggs.append(F.count_if(col.isNotNull() & ~col.rlike(_FLOAT_TEXT)).alias(f"f{len(aggs) - 1}"))
-    # One row of counters per column: the only values that reach the driver.
-    counters = df.agg(*aggs).first()
-    casts = {}
-    for i, c in enumerate(text_cols):
-        not_int, not_float = counters[2 * i], counters[2 * i + 1]
-        if not_int == 0:
-            casts[c] = F.col(f"`{c}`").cast("bigint")
-        elif not_float == 0:
-            casts[c] = F.col(f"`{c}`").cast("double")
+    for i, name in enumerate(names):
+        col = F.col(f"`{name}`")
+        whole = col.rlike(_INTEGER_TEXT)
+        aggs += [
+            F.count(col).alias(f"all{i}"),
+            F.count_if(~whole).alias(f"broken{i}"),
+            F.count_if(~col.rlike(_FLOAT_TEXT)).alias(f"other{i}"),
+            F.count_if(whole & col.try_cast("bigint").isNull()).alias(f"long{i}"),
+            F.count_if(whole & col.try_cast("decimal(38,0)").isNull()).alias(f"longer{i}"),
+        ]
+    found = df.agg(*aggs).first()  # five counts per column
+    kinds = {}
+    for i, name in enumerate(names):
+        if not found[f"all{i}"] or (found[f"broken{i}"] and not found[f"other{i}"]):
+            kinds[name] = ("float", "double")
+        elif found[f"broken{i}"]:
+            kinds[name] = ("text", "string")
+        else:
+            stored = "string" if found[f"longer{i}"] else "decimal(38,0)" if found[f"long{i}"] else "bigint"
+            kinds[name] = ("integer", stored)
+    return kinds
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Cast each text column to the storage type that :func:`column_kinds` finds for it."""
+    casts = {name: F.col(f"`{name}`").cast(stored) for name, (_, stored) in column_kinds(df).items() if stored != "string"}
     return df.withColumns(casts) if casts else df
 
 

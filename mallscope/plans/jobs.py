@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mallscope.operators import cleaning
+from mallscope.operators import discovery
 from mallscope.operators import profiling
 from mallscope.operators.common import attach_single_row
-from mallscope.schemas import TABLE_NAMES, column_names
+from mallscope.operators.tables import column_kinds
+from mallscope.schemas import TABLE_NAMES, TABLES, column_names
 from mallscope.session import shared_dir
+from mallscope.sources.csv import csv_scan
 from mallscope.sources.layers import new_version_id, publish_table, read_intermediate
 from mallscope.sources.raw import read_raw
 from mallscope.plans.tables import cleaned, raw
@@ -105,6 +108,44 @@ def raw_to_intermediate(
     return spark.createDataFrame(counts, schema)
 
 
+def csv_to_intermediate(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the seven extracts as delivered, in CSV, into the intermediate layer and report what each column holds.
+
+    ``<csv_dir>/<table>_v1.csv`` is a Latin-1 file or a folder of such files,
+    with quoted text that may span lines.  Since a file that may hold line
+    breaks can't be split, deliver large extracts as several files: each is
+    read by a task of its own.  Rows may lack their last fields; a row longer
+    than the header fails the job.
+
+    Types are inferred from all values and reported; tables are cleaned and
+    written under their declared types as by :func:`raw_to_intermediate`, but a
+    column of whole numbers beyond 64 bits keeps them as ``decimal(38,0)``, or
+    as text beyond 38 digits.  Returns ``(table_name, column_position,
+    column_name, inferred_type, rows, non_null)``, the last two counted in the
+    written tables.
+    """
+    out_dir = out_dir or default_intermediate_dir(spark)
+    version = new_version_id()
+    read = {t: csv_scan(spark, f"{csv_dir.rstrip('/')}/{t}_v1.csv", multiline=True) for t in TABLE_NAMES}
+    texts = {t: cleaning.conform(df, t, dict.fromkeys(column_names(t), "string")) for t, df in read.items()}
+
+    def clean_table(table: str) -> list[tuple[str, int, str, str, int, int]]:
+        kinds = column_kinds(texts[table])
+        wide = {name: stored for name, (kind, stored) in kinds.items() if kind == "integer" and stored != "bigint"}
+        types = {name: stored for name, stored in wide.items() if dict(TABLES[table])[name] == "bigint"}
+        typed = cleaning.conform(read[table], table, types)
+        written = spark.read.parquet(publish_table(cleaning.drop_duplicate_rows(typed), out_dir, table, version))
+        rows, *counts = written.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in written.columns]).first()
+        return [
+            (table, i + 1, name, kinds[name][0], rows, count) for i, (name, count) in enumerate(zip(written.columns, counts))
+        ]
+
+    with ThreadPoolExecutor(max_workers=len(read)) as pool:
+        found = list(pool.map(inheritable_thread_target(spark)(clean_table), read))
+    schema = "table_name string, column_position int, column_name string, inferred_type string, rows long, non_null long"
+    return spark.createDataFrame([row for rows in found for row in rows], schema)
+
+
 def intermediate_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows and distinct rows of each table's newest complete intermediate version."""
     frames = []
@@ -148,3 +189,14 @@ def join_coverage(spark: SparkSession, root: str) -> DataFrame:
 def table_head(spark: SparkSession, root: str) -> DataFrame:
     """First five cleaned mall rows in a stated order."""
     return profiling.table_head(cleaned(spark, root, "dim_malls"), column_names("dim_malls"), 5)
+
+
+def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Labels and names of malls and stores that probably mean the same but are spelled differently."""
+    return discovery.label_variants({t: cleaned(spark, root, t) for t in discovery.LABELS})
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the leased store units determine others, but for at most 2 % of the rows."""
+    units = cleaned(spark, root, "dim_blocks").where(F.col("store_code").isNotNull())
+    return discovery.column_dependencies(units.drop("gla"), max_share=0.02)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mallscope.operators import graph
 from mallscope.operators import network as ops
 from mallscope.operators.stores import store_blocks_summary
 from mallscope.plans.tables import cleaned, raw
@@ -73,3 +74,18 @@ def removal_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Exposure of remaining stores if the most widespread retailer left."""
     summary = store_summary(spark, root)
     return ops.removal_exposure(edges(spark, root), summary, ops.most_common_retailer(summary))
+
+
+def synergy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Tightness and group of each pair of stores that share visitors."""
+    return graph.synergy_groups(edges(spark, root))
+
+
+def anchor_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of each store to the nearest anchor store in the co-visit network."""
+    return graph.anchor_distance(edges(spark, root), store_summary(spark, root))
+
+
+def network_anchors(spark: SparkSession, root: str) -> DataFrame:
+    """Stores by their central place in the co-visit network, beside the view by area."""
+    return graph.network_anchors(edges(spark, root), store_summary(spark, root))

@@ -14,6 +14,7 @@ from mallscope.operators.models import ols_report
 from mallscope.operators.timeseries import acf_pacf
 from mallscope.plans import footfall, scoring
 from mallscope.sources.csv import csv_scan
+from mallscope.sources.layers import read_intermediate
 
 SUMMARY = "store_code long, mall_id long, gla double, retailer_code long, bl1_label string, bl2_label string, bl3_label string"
 
@@ -59,9 +60,9 @@ def test_model_terms_may_differ_in_case_only(spark):
     assert found == {"intercept": pytest.approx(0, abs=1e-9), "bl1=Food.Co": pytest.approx(3), "bl1=FOOD.CO": pytest.approx(1)}
 
 
-def test_long_whole_numbers_are_doubles(spark):
+def test_long_whole_numbers_stay_whole(spark):
     found = tables.infer_types(spark.createDataFrame([("9" * 25, "5"), ("1", "6")], "a string, b string"))
-    assert found.dtypes == [("a", "double"), ("b", "bigint")] and found.count() == 2
+    assert found.dtypes == [("a", "decimal(38,0)"), ("b", "bigint")] and found.count() == 2
 
 
 def test_csv_rows_of_other_widths(spark, scratch):
@@ -76,7 +77,7 @@ def test_csv_rows_of_other_widths(spark, scratch):
 def test_dated_rows_and_quarantine_hold_all_input(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     dated = footfall.parse_fact_dates(spark, root, scratch)
-    aside = spark.read.parquet(f"{scratch}/fact_malls_quarantine")
+    aside = read_intermediate(spark, scratch, "fact_malls_quarantine")
     assert dated.count() + aside.count() == footfall.cleaned(spark, root, "fact_malls").count()
     assert aside.where("date is null").isEmpty()
 
