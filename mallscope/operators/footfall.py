@@ -69,6 +69,16 @@ def daily_avg_footfall(fact_malls: DataFrame) -> DataFrame:
     )
 
 
+def mall_daily_means(fact_malls: DataFrame) -> DataFrame:
+    """``(mall_id, date, x)``: each mall's footfall series, the mean of its rows per valid date."""
+    return (
+        with_valid_dates(fact_malls)
+        .where(F.col("mall_id").isNotNull() & F.col("people_in").isNotNull())
+        .groupBy("mall_id", "date")
+        .agg(F.avg("people_in").alias("x"))
+    )
+
+
 def total_footfall_daily(fact_malls: DataFrame) -> DataFrame:
     """Total footfall per mall and valid date, with the number of rows behind it."""
     return (

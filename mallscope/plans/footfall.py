@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mallscope.operators import changes
 from mallscope.operators import footfall as ops
+from mallscope.operators import quantiles
 from mallscope.operators.stores import store_blocks_summary
 from mallscope.operators.timeseries import acf_pacf
 from mallscope.plans.jobs import default_intermediate_dir
 from mallscope.plans.tables import cleaned
-from mallscope.sources.layers import publish_table, read_intermediate
+from mallscope.sources.layers import new_version_id, publish_table, read_intermediate
 
 
 def parse_fact_dates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,12 +58,7 @@ def footfall_temporal_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def mall_footfall_acf_pacf(spark: SparkSession, root: str) -> DataFrame:
     """ACF and PACF of each mall's own daily mean footfall series."""
-    rows = (
-        ops.with_valid_dates(cleaned(spark, root, "fact_malls"))
-        .where(F.col("mall_id").isNotNull() & F.col("people_in").isNotNull())
-        .groupBy("mall_id", "date")
-        .agg(F.avg("people_in").alias("x"))
-    )
+    rows = ops.mall_daily_means(cleaned(spark, root, "fact_malls"))
     return acf_pacf(rows, time="date", value="x", keys=["mall_id"])
 
 
@@ -74,3 +71,16 @@ def category_trends(spark: SparkSession, root: str) -> DataFrame:
     """Like-for-like monthly footfall per top-level category against a year earlier."""
     stores = store_blocks_summary(cleaned(spark, root, "dim_blocks"))
     return ops.category_trends(cleaned(spark, root, "fact_stores"), stores)
+
+
+def footfall_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days between lasting changes of each mall's footfall level."""
+    facts = cleaned(spark, root, "fact_malls")
+    return changes.change_points(changes.deseasonalised(ops.mall_daily_means(facts), ops.footfall_seasonality(facts)))
+
+
+def footfall_quantile_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add the store footfall to the stored monthly summaries of a new folder, and read all spans' quantiles from them."""
+    out_dir = out_dir or f"{default_intermediate_dir(spark)}/{new_version_id()}"
+    quantiles.add_to_summaries(cleaned(spark, root, "fact_stores"), out_dir)
+    return quantiles.span_quantiles(read_intermediate(spark, out_dir, quantiles.TABLE))
