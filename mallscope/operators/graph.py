@@ -2,8 +2,8 @@
 
 Edges are those of :func:`mallscope.operators.network.covisit_edges`; only
 edges with visits (``weight > 0``) count here.  Each algorithm runs in rounds
-of joins and aggregates over the whole edge list, and a checkpoint in the
-session's shared folder ends each round.  Sums and minima are taken before
+of joins and aggregates over the whole edge list, and a table written to
+the session's shared folder ends each round.  Sums and minima are taken before
 each shuffle, so a store with very many partners sends few rows per task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mallscope.operators.common import attach_single_row
 from mallscope.operators.network import ANCHOR_MIN_GLA, incident, store_home
-from mallscope.session import ensure_checkpoint_dir
+from mallscope.session import written
 
 #: Distances that differ by less than this share count as equal.
 TIE = 1e-9
@@ -24,8 +24,7 @@ TIE = 1e-9
 
 def visited(edges: DataFrame) -> DataFrame:
     """Edges with visits, written once for the rounds that read them."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    return edges.where("weight > 0").checkpoint()
+    return edges.where("weight > 0").transform(written)
 
 
 def triangles(edges: DataFrame) -> DataFrame:
@@ -36,14 +35,14 @@ def triangles(edges: DataFrame) -> DataFrame:
     paired.  In a graph of m edges no store has more than about sqrt(2 m)
     edges that leave it, so a store with very many partners makes no large group.
     """
-    degree = incident(edges).groupBy("store_code").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    degree = incident(edges).groupBy("store_code").agg(F.count(F.lit(1)).alias("degree")).transform(written)
     end = lambda name: degree.select(F.col("store_code").alias(name), F.struct("degree", "store_code").alias(f"rank_{name}"))
     ranked = edges.join(end("src"), "src").join(end("dst"), "dst")
     first = F.col("rank_src") < F.col("rank_dst")
     leaving = ranked.select(
         F.when(first, F.col("src")).otherwise(F.col("dst")).alias("a"),
         F.when(first, F.col("dst")).otherwise(F.col("src")).alias("b"),
-    ).checkpoint()
+    ).transform(written)
     pairs = leaving.join(leaving.select("a", F.col("b").alias("c")), "a").where("b < c")
     closing = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     corners = F.array_sort(F.array("a", "b", "c"))
@@ -59,10 +58,10 @@ def edge_tightness(edges: DataFrame) -> DataFrame:
     takes the greatest h of which it has h offers of at least h.  Values only
     fall, and when none does, they are the edges' tightness less two.
     """
-    corners = triangles(edges).checkpoint()
+    corners = triangles(edges).transform(written)
     sides = [("x", "y"), ("x", "z"), ("y", "z")]
     ends = F.explode(F.array(*[F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in sides])).alias("e")
-    values = corners.select(ends).groupBy("e.src", "e.dst").agg(F.count(F.lit(1)).alias("h")).checkpoint()
+    values = corners.select(ends).groupBy("e.src", "e.dst").agg(F.count(F.lit(1)).alias("h")).transform(written)
     while True:
         found = corners
         for a, b in sides:
@@ -78,7 +77,7 @@ def edge_tightness(edges: DataFrame) -> DataFrame:
         falling = Window.partitionBy("src", "dst").orderBy(F.desc("offer")).rowsBetween(Window.unboundedPreceding, 0)
         reached = counted.withColumn("reached", F.least("offer", F.sum("n").over(falling)))
         taken = reached.groupBy("src", "dst").agg(F.max("reached").alias("taken"))
-        changed = values.join(taken, ["src", "dst"]).select("src", "dst", "h", F.least("h", "taken").alias("new")).checkpoint()
+        changed = values.join(taken, ["src", "dst"]).select("src", "dst", "h", F.least("h", "taken").alias("new")).transform(written)
         values = changed.select("src", "dst", F.col("new").alias("h"))
         if changed.where("new < h").isEmpty():
             break
@@ -95,22 +94,22 @@ def components(links: DataFrame, groups: list[str]) -> DataFrame:
     time, so a long chain of stores takes few rounds.
     """
     both = lambda df: df.unionByName(df.select(*groups, F.col("b").alias("a"), F.col("a").alias("b")))
-    live = links.select(*groups, "a", "b").checkpoint()
-    nodes = both(live).select(*groups, F.col("a").alias("node")).distinct().withColumn("root", F.col("node")).checkpoint()
+    live = links.select(*groups, "a", "b").transform(written)
+    nodes = both(live).select(*groups, F.col("a").alias("node")).distinct().withColumn("root", F.col("node")).transform(written)
     live = live.where("a != b")
     while not live.isEmpty():
-        up = both(live).groupBy(*groups, "a").agg(F.min("b").alias("b")).select(*groups, "a", F.least("a", "b").alias("up")).checkpoint()
+        up = both(live).groupBy(*groups, "a").agg(F.min("b").alias("b")).select(*groups, "a", F.least("a", "b").alias("up")).transform(written)
         while True:
             above = up.select(*groups, F.col("a").alias("up"), F.col("up").alias("top"))
-            higher = up.join(above, [*groups, "up"]).select(*groups, "a", "up", "top").checkpoint()
+            higher = up.join(above, [*groups, "up"]).select(*groups, "a", "up", "top").transform(written)
             up = higher.select(*groups, "a", F.col("top").alias("up"))
             if higher.where("top < up").isEmpty():
                 break
         joined = nodes.join(up.withColumnRenamed("a", "root"), [*groups, "root"], "left")
-        nodes = joined.select(*groups, "node", F.coalesce("up", "root").alias("root")).checkpoint()
+        nodes = joined.select(*groups, "node", F.coalesce("up", "root").alias("root")).transform(written)
         moved = live.join(up, [*groups, "a"]).select(*groups, F.col("up").alias("a"), "b")
         moved = moved.join(up.select(*groups, F.col("a").alias("b"), "up"), [*groups, "b"]).select(*groups, "a", F.col("up").alias("b"))
-        live = moved.where("a != b").distinct().checkpoint()
+        live = moved.where("a != b").distinct().transform(written)
     return nodes
 
 
@@ -123,7 +122,7 @@ def synergy_groups(edges: DataFrame) -> DataFrame:
     further part, and no edges give no rows.
     """
     edges = visited(edges)
-    tight = edge_tightness(edges).checkpoint()
+    tight = edge_tightness(edges).transform(written)
     levels = attach_single_row(tight, tight.agg(F.collect_set("tightness").alias("levels")))
     links = levels.select(F.col("src").alias("a"), F.col("dst").alias("b"), "levels", F.col("tightness").alias("own"))
     links = links.select("a", "b", F.explode(F.filter("levels", lambda k: k <= F.col("own"))).alias("tightness"))
@@ -145,23 +144,23 @@ def anchor_distance(edges: DataFrame, store_summary: DataFrame, min_gla: float =
     equally near, up to one part in a billion, the smallest code wins.
     """
     edges = visited(edges)
-    ways = incident(edges).select("store_code", "partner", (1.0 / F.col("weight")).alias("length")).checkpoint()
+    ways = incident(edges).select("store_code", "partner", (1.0 / F.col("weight")).alias("length")).transform(written)
     home = store_home(store_summary).select("store_code", "mall_id", "gla")
-    stores = ways.select("store_code").distinct().join(home, "store_code", "left").checkpoint()
+    stores = ways.select("store_code").distinct().join(home, "store_code", "left").transform(written)
     moved = stores.where(F.col("gla") >= min_gla).select("store_code", F.lit(0.0).alias("distance"), F.col("store_code").alias("anchor"))
-    known = moved = moved.checkpoint()
+    known = moved = moved.transform(written)
     while not moved.isEmpty():
         offers = moved.join(ways, "store_code").select(
             F.col("partner").alias("store_code"), (F.col("distance") + F.col("length")).alias("distance"), "anchor"
         )
         # One row per store and anchor at most, however many partners make an offer.
-        offers = known.unionByName(offers).groupBy("store_code", "anchor").agg(F.min("distance").alias("distance")).checkpoint()
+        offers = known.unionByName(offers).groupBy("store_code", "anchor").agg(F.min("distance").alias("distance")).transform(written)
         least = offers.groupBy("store_code").agg(F.min("distance").alias("least"))
         near = offers.join(least, "store_code").where(F.col("distance") <= F.col("least") * (1 + TIE))
         best = near.groupBy("store_code").agg(F.min("least").alias("distance"), F.min("anchor").alias("anchor"))
         before = known.select("store_code", F.col("distance").alias("old"), F.col("anchor").alias("old_anchor"))
         nearer = F.col("old").isNull() | (F.col("distance") < F.col("old") * (1 - TIE)) | (F.col("anchor") < F.col("old_anchor"))
-        after = best.join(before, "store_code", "left").withColumn("nearer", nearer).checkpoint()
+        after = best.join(before, "store_code", "left").withColumn("nearer", nearer).transform(written)
         known, moved = (df.select("store_code", "distance", "anchor") for df in (after, after.where("nearer")))
     return stores.join(known, "store_code", "left").select(
         "store_code", "mall_id", "distance", F.col("anchor").alias("anchor_code")
@@ -186,13 +185,13 @@ def network_anchors(
     """
     edges = visited(edges)
     ways = incident(edges)
-    strength = ways.groupBy("store_code").agg(F.sum("weight").alias("strength")).checkpoint()
+    strength = ways.groupBy("store_code").agg(F.sum("weight").alias("strength")).transform(written)
     shares = ways.join(strength.withColumnsRenamed({"store_code": "partner", "strength": "s"}), "partner").select(
         "store_code", "partner", (damping * F.col("weight") / F.col("s")).alias("share")
-    ).checkpoint()
+    ).transform(written)
     home = store_home(store_summary).select("store_code", "mall_id", "gla")
     stores = home.select("store_code").unionByName(strength.select("store_code")).distinct()
-    stores = stores.join(home, "store_code", "left").join(strength, "store_code", "left").checkpoint()
+    stores = stores.join(home, "store_code", "left").join(strength, "store_code", "left").transform(written)
     n, alone = stores.agg(F.count(F.lit(1)), F.count_if(F.col("strength").isNull())).first()
     base = (1 - damping) / max(n, 1) / (1 - damping * alone / max(n, 1))
     scores = strength.select("store_code", F.lit(base).alias("score"), F.lit(0.0).alias("last"))
@@ -203,7 +202,7 @@ def network_anchors(
         given = given.groupBy("store_code").agg(F.sum(F.col("share") * F.col("score")).alias("given"))
         new = F.lit(weight) * (F.col("given") + base - F.col("last")) + F.col("last")
         scores = scores.join(given, "store_code").select("store_code", new.alias("new"), F.col("score").alias("last"))
-        scores = scores.withColumnRenamed("new", "score").checkpoint()
+        scores = scores.withColumnRenamed("new", "score").transform(written)
     ranked = stores.join(scores.select("store_code", "score"), "store_code", "left").select(
         "store_code", "mall_id", F.coalesce("score", F.lit(base)).alias("score"), (F.col("gla") >= min_gla).alias("large")
     )

@@ -1,4 +1,4 @@
-"""Statistical models over store and mall tables: OLS drivers and k-means segments.
+"""Statistical models over store and mall tables: drivers of sales, predictions and k-means segments.
 
 The OLS fit accumulates the normal equations ``X'X`` and ``X'y`` with one
 distributed aggregate (each task sums its rows' outer products), so only a
@@ -9,13 +9,15 @@ a second distributed pass with the coefficients as literals.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,3 +159,68 @@ def predict_sales(stores: DataFrame, holdout: int = 5, penalty: float = 0.1) ->
     predicted = attach_single_row(model.transform(based.where("not trains")), spread)
     offset = F.least(F.greatest("offset", "lowest"), F.col("highest"))
     return predicted.select(*result, F.exp(F.col("base") + offset).alias("predicted"))
+
+
+#: Features of :func:`driver_importance`: numbers, and labels that stand for the sales usual under them.
+NUMBERS = ("gla", "daily_people_in", "capture_rate", "dwell_time", "sri_score", "degree", "rivals")
+CODES = ("bl1_label", "bl2_label", "cur_code")
+
+
+def driver_importance(
+    stores: DataFrame, controls: Mapping[str, Column] | None = None, holdout: int = 5, shuffles: int = 10, seed: int = 7
+) -> DataFrame:
+    """``(feature, importance, error, held_out)``: how much worse sales predictions get when a feature loses its meaning.
+
+    ``stores`` is the output of :func:`mallscope.operators.features.store_features`;
+    stores with a currency and sales count.  Those whose code is divisible by
+    ``holdout`` are held out.  A random forest learns the log of sales per m2 from the
+    others; a label counts as the mean log sales of its training stores, drawn
+    towards the overall mean where they are few.  ``error`` is the root mean
+    square error over the held-out stores, ``importance`` its mean rise when a
+    feature's values are shuffled among them.  ``controls`` adds features by
+    name, such as one without meaning, whose importance shows the noise.
+
+    All shuffles are predicted in one pass over the held-out stores.  Very
+    many of them are shuffled in random parts of about 100,000.  Without training
+    or held-out stores, importance and error are NULL.
+    """
+    ensure_checkpoint_dir(stores.sparkSession)
+    controls = controls or {}
+    names = [*NUMBERS, *CODES, *controls]
+    known = stores.where((F.col("sales_per_sqm") > 0) & F.col("cur_code").isNotNull()).select(
+        "mall_id", "store_code",
+        F.log("sales_per_sqm").alias("y"),
+        (F.col("store_code") % holdout == 0).alias("held_out"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMBERS],
+        *[F.coalesce(F.upper(F.trim(c)) if c == "cur_code" else F.col(c), F.lit("")).alias(c) for c in CODES],
+        *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in controls.items()],
+    ).checkpoint()
+    train = known.where("not held_out")
+    usual = train.agg(F.avg("y").alias("usual"))
+    for code in CODES:
+        means = train.groupBy(code).agg(F.sum("y").alias("s"), F.count("y").alias("n"))
+        drawn = attach_single_row(means, usual).select(code, ((F.col("s") + 5 * F.col("usual")) / (F.col("n") + 5)).alias("mean"))
+        known = attach_single_row(known.join(drawn, code, "left"), usual).withColumn(code, F.coalesce("mean", "usual")).drop("mean", "usual")
+    rows = known.select("mall_id", "store_code", "y", "held_out", F.array(*names).alias("x")).checkpoint()
+    trained, held = rows.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
+    schema = "feature string, importance double, error double, held_out long"
+    if not trained or not held:
+        return stores.sparkSession.createDataFrame([(name, None, None, held) for name in names], schema)
+
+    forest = RandomForestRegressor(labelCol="y", numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="0.7", seed=seed)
+    model = forest.fit(rows.where("not held_out").select("y", array_to_vector("x").alias("features")))
+    part = F.pmod(F.xxhash64("shuffle", "store_code", "mall_id"), F.lit(1 + held // 100_000))
+    order = Window.partitionBy("shuffle", part).orderBy(F.xxhash64("store_code", "shuffle", "mall_id"), "store_code", "mall_id")
+    # In a random order, each store takes the value of the next one, and the last one that of the first.
+    given = F.coalesce(F.lead("x").over(order), F.first("x").over(order))
+    repeated = rows.where("held_out").withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
+    each = repeated.withColumn("given", given).withColumn("place", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
+    mixed = F.transform("x", lambda v, i: F.when(i == F.col("place"), F.get("given", i)).otherwise(v))
+    predicted = model.transform(each.select("shuffle", "place", "y", array_to_vector(mixed).alias("features")))
+    errors = predicted.groupBy("place", "shuffle").agg(F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2)).alias("error"))
+    found = errors.groupBy("place").agg(F.avg("error").alias("shuffled"))
+    plain = found.where("place = -1").select(F.col("shuffled").alias("error"))
+    name = F.get(F.array(*[F.lit(n) for n in names]), F.col("place"))
+    return found.where("place >= 0").crossJoin(F.broadcast(plain)).select(  # one row
+        name.alias("feature"), (F.col("shuffled") - F.col("error")).alias("importance"), "error", F.lit(held).cast("long").alias("held_out")
+    )

@@ -211,3 +211,8 @@ def intermediate_to_processed(spark: SparkSession, root: str, out_dir: str | Non
 def predict_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Predicted annual sales per m2 of stores that report none or are held out."""
     return models.predict_sales(intermediate_to_processed(spark, root))
+
+
+def driver_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of each store feature for predicting sales, beside a made-up control feature without meaning."""
+    return models.driver_importance(intermediate_to_processed(spark, root), {"control": F.col("store_code") * 7919 % 1000})

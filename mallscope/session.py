@@ -8,7 +8,9 @@ folder: on a cluster the folder must be shared by every executor.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -31,6 +33,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back, to end a round of an iterative job.
+
+    Unlike a checkpoint, the table carries no facts about how its columns came
+    about, which the optimiser would multiply from round to round where
+    columns are renamed and joined with themselves.
+    """
+    path = f"{shared_dir(df.sparkSession)}/mallscope/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app_name: str = "mallscope", cores: str = "*") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (

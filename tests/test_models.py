@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import random
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mallscope.operators.models import kmeans_segments, ols_report
+from mallscope.operators.models import driver_importance, kmeans_segments, ols_report
 from mallscope.plans import scoring
 
 
@@ -52,3 +55,27 @@ def test_kmeans_segments_every_row(spark, data_dir):
     df = spark.createDataFrame([(i, float(i), float(i % 2)) for i in range(12)], "id long, f1 double, f2 double")
     seg = kmeans_segments(df, ["id"], ["f1", "f2"], k=2).collect()
     assert len(seg) == 12
+
+
+def test_importance_ranks_a_decisive_feature_first_and_a_meaningless_one_at_zero(spark):
+    """Made-up stores whose sales follow a bent curve of size, the category and the currency, and nothing else."""
+    rng = random.Random(3)
+    rows = []
+    for code in range(4000):
+        size, label, currency = rng.uniform(10, 500), rng.choice("ab"), rng.choice(["EUR", "eur ", "CZK"])
+        y = 2 * abs(size - 250) / 100 + (label == "a") * 0.5 + (currency == "CZK") * 1.0 + rng.gauss(0, 0.1)
+        rows.append((code % 7, code, size, rng.random(), None, 1.0, 50.0, 3, 2, label, "x", currency, math.exp(y)))
+    schema = (
+        "mall_id long, store_code long, gla double, daily_people_in double, capture_rate double, dwell_time double, sri_score double,"
+        " degree long, rivals long, bl1_label string, bl2_label string, cur_code string, sales_per_sqm double"
+    )
+    stores = spark.createDataFrame(rows, schema)
+    found = {r.feature: r for r in driver_importance(stores, {"control": F.col("store_code") * 7919 % 1000}).collect()}
+    error = found["control"].error
+    assert len(found) == 11 and {(r.error, r.held_out) for r in found.values()} == {(error, 800)} and error < 0.4
+    ranked = sorted(found, key=lambda f: -found[f].importance)
+    assert ranked[:3] == ["gla", "cur_code", "bl1_label"]
+    assert all(abs(found[f].importance) < 0.05 * error for f in ranked[3:])
+    none = driver_importance(stores.where("store_code % 5 > 0")).collect()
+    assert {(r.importance, r.error, r.held_out) for r in none} == {(None, None, 0)}
+    assert driver_importance(stores.limit(0)).count() == 10
