@@ -107,7 +107,21 @@ class Templates:
                     yield label, common / len(self.parts[label])
 
 
-def blocks(text: bytes, size: int = 80) -> Iterator[list[bytes]]:
+def by_window(templates: Mapping[str, str], shortest: int = 80) -> dict[int, dict[str, str]]:
+    """Templates by the size of the windows in which they are sought.
+
+    Windows overlap by half, so one of them holds a whole copy of a template if it is at least twice as long.
+    """
+    found: dict[int, dict[str, str]] = {}
+    for label, text in templates.items():
+        size = shortest
+        while size < 2 * len(words(text)):
+            size *= 2
+        found.setdefault(size, {})[label] = text
+    return found
+
+
+def blocks(text: bytes, size: int) -> Iterator[list[bytes]]:
     """Every line, and every paragraph of several lines, in windows of ``size`` words that overlap by half."""
     for paragraph in re.split(rb"\n\s*\n", text):
         lines = paragraph.split(b"\n")
@@ -128,7 +142,9 @@ def scan_licenses(
     Returns per document its number of words, all places of a phrase and the
     first and last word where one starts, the phrases' labels, and those
     together with the labels of templates: a template counts if a block of the
-    text holds at least ``threshold`` of its distinct words.  ``score`` is the
+    text holds at least ``threshold`` of its distinct words.  Blocks are lines
+    and paragraphs, cut into overlapping windows that suit the template's
+    length, whatever it is.  ``score`` is the
     largest such share, or 1 for a phrase.  Candidates come from an exact
     set-similarity join with prefix, length and positional filters over tokens
     ordered by their frequency in all documents; templates are a fixed
@@ -137,7 +153,8 @@ def scan_licenses(
     """
     docs = texts(docs)
     vocabulary = frozenset(w for t in templates.values() for w in words(t))
-    known = Templates(templates, token_counts(docs, vocabulary), threshold)
+    counts = token_counts(docs, vocabulary)
+    known = {size: Templates(some, counts, threshold) for size, some in by_window(templates).items()}
     sought = {tuple(words(p)): label for p, label in phrases.items()}
     by_last = {p[-1]: [(q, label) for q, label in sought.items() if q[-1] == p[-1]] for p in sought}
 
@@ -161,10 +178,11 @@ def scan_licenses(
                 places = sorted(base(found))
                 labels = {label for _, label in places}
                 shares = {}
-                if not known.index.keys().isdisjoint(found):
-                    for block in blocks(text):
-                        for label, share in known.match(block):
-                            shares[label] = max(share, shares.get(label, 0.0))
+                for size, some in known.items():
+                    if not some.index.keys().isdisjoint(found):
+                        for block in blocks(text, size):
+                            for label, share in some.match(block):
+                                shares[label] = max(share, shares.get(label, 0.0))
                 first, last = (places[0][0], places[-1][0]) if places else (None, None)
                 score = 1.0 if places else max(shares.values(), default=0.0)
                 both = (",".join(sorted(x)) for x in (labels, labels | shares.keys()))

@@ -197,6 +197,27 @@ def test_license_templates_are_found_in_blocks(spark):
     assert (found[1].labels, found[2].labels) == ("bsd", "") and 0.8 <= found[1].score < 1
 
 
+def test_templates_of_any_length_match_brute_force(spark):
+    """Made-up templates of 5 to 3,000 words, in texts that hold them whole, changed or in part."""
+    rng = random.Random(4)
+    templates = {f"t{n}": sentence(rng, n) for n in (5, 39, 60, 120, 700, 3000)}
+    texts = [sentence(rng, 50) + " " + t + " " + sentence(rng, 90) for t in templates.values()]
+    texts += [" ".join("new" if rng.random() < 0.1 else w for w in t.split()) for t in templates.values()]
+    texts += [t[: len(t) // 2] for t in templates.values()]
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"no such": "x"}, templates))
+    for d, text in enumerate(texts):
+        expected = set()
+        for size, some in license_scan.by_window(templates).items():
+            for block in license_scan.blocks(text.encode(), size):
+                for label, template in some.items():
+                    sought = set(license_scan.words(template))
+                    if len(sought & set(block)) >= 0.8 * len(sought):
+                        expected.add(label)
+        assert found[d].labels == ",".join(sorted(expected))
+        if d < 6:
+            assert list(templates)[d] in expected
+
+
 def test_quality_statistics_match_brute_force(docs, texts):
     found = by_id(quality_rules.judge_quality(docs))
     for d, text in texts.items():
