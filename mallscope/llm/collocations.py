@@ -28,8 +28,8 @@ from mallscope.llm.common import materialised, work_dir
 
 #: Where a phrase can't continue: punctuation and line ends.
 BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]+")
-#: Phrase places that a task holds before it counts them and sends them on, and texts that it reads at once.
-HELD, ROWS = 3_000_000, 500
+#: Phrase places that a task holds before it counts them and sends them on, and texts or phrases that it handles at once.
+HELD, ROWS = 1_500_000, 500
 #: Phrase places per range to aim for, and most ranges.
 RANGE, RANGES = 500_000, 4096
 #: Texts from which the borders of the ranges are chosen.  They decide only how evenly the work is dealt.
@@ -196,8 +196,11 @@ class Shard:
         found = rank[np.concatenate(self.places)]
         found = found[np.lexsort(found.T[::-1])]
         starts = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]).any(axis=1)][: len(found)])
-        for phrase, n in zip(found[starts].tolist(), np.diff(np.r_[starts, len(found)]).tolist()):
-            yield (self.lang, *(words[i] for i in phrase if i >= 0)), n
+        counts = np.diff(np.r_[starts, len(found)])
+        for first in range(0, len(starts), ROWS):  # few at a time become Python objects
+            some = slice(first, first + ROWS)
+            for phrase, n in zip(found[starts[some]].tolist(), counts[some].tolist()):
+                yield (self.lang, *(words[i] for i in phrase if i >= 0)), n
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
