@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallscope.llm.common import BROADCAST_ROWS, materialised
@@ -15,6 +15,10 @@ CHI2_MEDIAN = 3.3567
 #: Smallest standard deviation assumed for each transformed statistic: smaller differences mean nothing.
 FLOORS = (0.7, 0.07, 0.25, 0.25)
 GROUP = ("lang", "source")
+#: Subsets of each group from which its estimate starts, and documents in each: small ones are often free of outliers.
+STARTS, SUBSET = 24, 3
+#: Starts that are refined to the end.
+FINALISTS = 3
 
 
 def _repeated_words(grams: str) -> tuple[Column, Column]:
@@ -75,9 +79,9 @@ def _vector() -> list[Column]:
     ]
 
 
-def _centre(rows: DataFrame, p: int) -> DataFrame:
-    """Per group: mean and Cholesky factor of the covariance of ``x0 .. x(p-1)``."""
-    model = rows.groupBy(*GROUP).agg(
+def _centre(rows: DataFrame, p: int, *keys: str) -> DataFrame:
+    """Per group and ``keys``: mean and Cholesky factor of the covariance of ``x0 .. x(p-1)``, and the log-determinant."""
+    model = rows.groupBy(*GROUP, *keys).agg(
         *[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)],
         *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)],
     )
@@ -87,7 +91,25 @@ def _centre(rows: DataFrame, p: int) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             model = model.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}"))
-    return model.select(*GROUP, *[f"m{i}" for i in range(p)], *[f"l{i}{j}" for i in range(p) for j in range(i + 1)])
+    factor = [f"l{i}{j}" for i in range(p) for j in range(i + 1)]
+    log_det = sum((2 * F.log(f"l{i}{i}") for i in range(1, p)), 2 * F.log("l00"))
+    return model.select(*GROUP, *keys, *[f"m{i}" for i in range(p)], *factor, log_det.alias("log_det"))
+
+
+def _starts(good: DataFrame, p: int) -> DataFrame:
+    """Per group: estimates from ``STARTS`` small fixed subsets, chosen by hashes, and from all documents."""
+    x = [f"x{i}" for i in range(p)]
+    slot = F.pmod(F.xxhash64(*x), F.lit(STARTS * SUBSET))
+    one = F.min(F.struct(F.xxhash64(F.lit(1), *x).alias("order"), *x)).alias("one")
+    picked = good.groupBy(*GROUP, slot.alias("slot")).agg(one)
+    subsets = picked.select(*GROUP, F.floor(F.col("slot") / SUBSET).alias("start"), *[f"one.{c}" for c in x])
+    return _centre(subsets, p, "start").unionByName(_centre(good.withColumn("start", F.lit(-1).cast("long")), p, "start"))
+
+
+def _best(model: DataFrame, count: int) -> DataFrame:
+    """The ``count`` estimates of each group with the smallest determinants."""
+    order = Window.partitionBy(*GROUP).orderBy("log_det", "start")  # at most STARTS + 1 rows a group
+    return model.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
 
 
 def _distances(rows: DataFrame, model: DataFrame, p: int, *more: str) -> DataFrame:
@@ -102,16 +124,36 @@ def _distances(rows: DataFrame, model: DataFrame, p: int, *more: str) -> DataFra
     return found.withColumn("d2", d2).select(*rows.columns, *more, "d2")
 
 
+def robust_centres(good: DataFrame, p: int, steps: int) -> DataFrame:
+    """Minimum-covariance-determinant estimate of each group of ``good``, from its columns ``x0 .. x(p-1)``.
+
+    Every start is refined by concentration steps over all rows: each refits
+    centre and spread on the half of the rows closest to the last estimate,
+    which never raises the determinant.  After two steps only the ``FINALISTS``
+    with the smallest determinants go on, for ``steps`` more; the smallest wins.
+    """
+    groups = good.select(*GROUP).distinct().limit(BROADCAST_ROWS + 1).count()
+    sized = F.broadcast if groups * (STARTS + 1) <= BROADCAST_ROWS else (lambda df: df)
+    model = materialised(_starts(good, p))
+    for step in range(2 + steps):
+        if step == 2:
+            model = materialised(_best(model, FINALISTS))
+        far = _distances(good, sized(model), p, "start")
+        half = far.groupBy(*GROUP, "start").agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
+        closest = far.join(sized(half), [*GROUP, "start"]).where("d2 <= half")
+        model = materialised(_centre(closest, p, "start"))
+    return materialised(_best(model, 1).drop("start"))
+
+
 def judge_quality(docs: DataFrame, cutoff: float = 60.0, steps: int = 4) -> DataFrame:
     """Judge every document: ``doc_id``, ``STATS``, ``base_failed``, ``kept`` and ``distance``.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words in five-word
     windows that repeat within the text.  The other documents are rejected as
-    outliers: for each language and source the minimum-covariance-determinant
-    estimate of centre and spread is approached by concentration steps, each
-    of which refits both on the half of the documents closest to the last
-    estimate; a document goes if its squared Mahalanobis ``distance`` from that
-    centre exceeds ``cutoff`` times what is usual.  Covariances have a floor, so
+    outliers: each language and source has a minimum-covariance-determinant
+    estimate of centre and spread (``robust_centres``), which up to nearly half
+    of its documents can't shift; a document goes if its squared Mahalanobis
+    ``distance`` from that centre exceeds ``cutoff`` times what is usual.  Covariances have a floor, so
     small or uniform groups reject only gross outliers.  Null and empty texts
     fail the base rules; null languages and sources form groups of their own.
     """
@@ -122,14 +164,8 @@ def judge_quality(docs: DataFrame, cutoff: float = 60.0, steps: int = 4) -> Data
         stats.withColumn("base_failed", failed).withColumns({f"x{i}": x for i, x in enumerate(_vector())})
     )
     good = rows.where("not base_failed").select(*GROUP, *[f"x{i}" for i in range(p)])
-    few = good.select(*GROUP).distinct().limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    sized = F.broadcast if few else (lambda df: df)
-    model = materialised(_centre(good, p))  # one row per group
-    for _ in range(steps):
-        far = _distances(good, sized(model), p)
-        half = far.groupBy(*GROUP).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
-        closest = far.join(sized(half), list(GROUP)).where("d2 <= half")
-        model = materialised(_centre(closest, p))
+    model = robust_centres(good, p, steps)
+    sized = F.broadcast if model.count() <= BROADCAST_ROWS else (lambda df: df)  # one row per group
     # The closest half spreads less than the whole: scale distances to the median they have for normal data.
     usual = F.greatest(F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0))
     half = _distances(good, sized(model), p).groupBy(*GROUP).agg(usual.alias("scale"))
