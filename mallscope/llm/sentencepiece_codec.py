@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from mallscope.llm.common import texts
 
 SPACE = "▁"
-#: Segments whose ids a worker remembers; beyond that it starts anew.
+#: Segments after which a worker starts a new memory; of the one before it keeps what is used again.
 REMEMBERED = 400_000
 #: Documents per output batch, so that a task holds the ids of few documents at once.
 ROWS = 500
@@ -29,50 +32,51 @@ class Codec:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib, n = self.library, self.library.get_piece_size()
         special = {i for i in range(n) if lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i)}
-        self.pieces = {lib.id_to_piece(i): (-lib.get_score(i), i) for i in range(n) if i not in special}
+        self.pieces = {lib.id_to_piece(i): i for i in range(n) if i not in special}
+        self.ranks = {piece: -lib.get_score(i) for piece, i in self.pieces.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = lib.is_byte(self.bytes[0])
         self.prefix = lib.normalize("a")[:-1]
         # No piece crosses into a new word, so words can be merged one by one.
         self.by_word = self.prefix == SPACE and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> tuple[int, ...]:
+    def merge(self, text: str) -> bytes:
         """Ids of a normalised segment.
 
         The agenda holds every adjacent pair of symbols that forms a piece,
-        ordered by the piece's score and then from the left.  Merging a pair
-        offers its new neighbours; entries whose symbols have changed since
-        are stale and skipped.
+        ordered by the piece's score and then from the left, as the places
+        where its symbols start and end.  Merging a pair offers its new
+        neighbours; entries whose symbols have changed since are stale and
+        skipped.
         """
-        pieces, symbols = self.pieces, list(text)
-        n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [
-            (found[0], i, i + 1, pair) for i in range(n - 1) if (found := pieces.get(pair := symbols[i] + symbols[i + 1]))
-        ]
+        ranks, n = self.ranks, len(text)
+        ends, starts = list(range(1, n + 1)), list(range(-1, n))  # of the symbol that starts, or ends, at a place
+        found = map(ranks.get, map(add, text, text[1:]))
+        agenda = [(rank, i, i + 1, i + 2) for i, rank in enumerate(found) if rank is not None]
         heapify(agenda)
         while agenda:
-            _, left, right, pair = heappop(agenda)
-            if not symbols[left] or not symbols[right] or after[left] != right or symbols[left] + symbols[right] != pair:
+            _, start, middle, end = heappop(agenda)
+            if ends[start] != middle or ends[middle] != end:
                 continue
-            symbols[left], symbols[right] = pair, ""
-            end = after[left] = after[right]
-            if end < n:
-                before[end] = left
-                if found := pieces.get(joined := pair + symbols[end]):
-                    heappush(agenda, (found[0], left, end, joined))
-            if (start := before[left]) >= 0 and (found := pieces.get(joined := symbols[start] + pair)):
-                heappush(agenda, (found[0], start, left, joined))
+            ends[start], ends[middle], starts[end] = end, 0, start
+            if end < n and (rank := ranks.get(text[start : ends[end]])) is not None:
+                heappush(agenda, (rank, start, end, ends[end]))
+            if start and (rank := ranks.get(text[starts[start] : end])) is not None:
+                heappush(agenda, (rank, starts[start], start, end))
         ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if found := pieces.get(symbol):
-                ids.append(found[1])
+        start = 0
+        while start < n:
+            symbol = text[start : ends[start]]
+            start = ends[start]
+            if (found := self.pieces.get(symbol)) is not None:
+                ids.append(found)
             elif self.has_bytes:
                 ids.extend(self.bytes[b] for b in symbol.encode())
             elif not ids or ids[-1] != self.library.unk_id():
                 ids.append(self.library.unk_id())
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
     def segments(self, text: str) -> list[str]:
         """Words of a normalised text, each without the one space mark that precedes it."""
@@ -84,20 +88,26 @@ class Codec:
             return [x[1:] for x in re.findall(f"{SPACE}+[^{SPACE}]*", text)]
         return text[1:].split(SPACE)
 
-    def encode(self, batch: list[str]) -> list[list[int]]:
-        """Ids of whole texts; segments new to this worker are checked against the library."""
-        split = [self.segments(x) for x in self.library.normalize(batch)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for segment, expected in zip(new, self.library.encode([x.replace(SPACE, " ") for x in new], num_threads=1)):
+    def _learn(self, new: list[str]) -> None:
+        """Merge new segments and check them against the library."""
+        expected = self.library.encode([x.replace(SPACE, " ") for x in new], num_threads=1)
+        for segment, right in zip(new, expected):
             ids = self.merge(self.prefix + segment)
             # The library gives an empty text no space mark, so a mark at a text's end can't be checked alone.
-            if segment and list(ids) != expected:
-                raise ValueError(f"merging {segment!r} gives ids {list(ids)}, but the library gives {expected}")
-            known[segment] = ids
-        return [list(chain.from_iterable(map(known.__getitem__, x))) for x in split]
+            if segment and ids != array("i", right).tobytes():
+                raise ValueError(f"merging {segment!r} gives ids {array('i', ids).tolist()}, but the library gives {right}")
+            self.known[segment] = ids
+
+    def encode(self, batch: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit integers; segments new to this worker are checked against the library."""
+        split = [self.segments(x) for x in self.library.normalize(batch)]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = set(chain.from_iterable(split)).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(list(missing - again))
+        return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
 @lru_cache(maxsize=1)
@@ -123,9 +133,12 @@ def encode_texts(docs: DataFrame, model_file: str, decode: bool = False) -> Data
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 ids = codec.encode(part.column("text").to_pylist())
-                columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                flat = np.frombuffer(b"".join(ids), np.int32)
+                columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
                 if decode:
-                    columns.append(pa.array([codec.library.decode(x) for x in ids], pa.string()))
+                    texts_again = [codec.library.decode(np.frombuffer(x, np.int32).tolist()) for x in ids]
+                    columns.append(pa.array(texts_again, pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
     return texts(docs).mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decode)

@@ -130,14 +130,25 @@ def test_merges_equal_the_library(docs, texts):
     for d, text in texts.items():
         ids = library.encode(text)
         assert (found[d].ids, found[d].decoded) == (ids, library.decode(ids))
-        merged = [x for s in codec.segments(library.normalize(text)) for x in codec.merge(codec.prefix + s)]
-        assert merged == ids
+        merged = b"".join(codec.merge(codec.prefix + s) for s in codec.segments(library.normalize(text)))
+        assert np.frombuffer(merged, np.int32).tolist() == ids
+
+
+def test_a_full_memory_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED", 20)
+    with open(file("piece_bpe_32k.model"), "rb") as model:
+        codec = sentencepiece_codec.Codec(model.read())
+    rng = random.Random(3)
+    for _ in range(30):
+        batch = [sentence(rng, 8) + " the same words again" for _ in range(3)]
+        assert [np.frombuffer(x, np.int32).tolist() for x in codec.encode(batch)] == codec.library.encode(batch)
+        assert len(codec.older) < 70
 
 
 def test_merges_that_differ_from_the_library_are_an_error(monkeypatch):
     with open(file("piece_bpe_32k.model"), "rb") as model:
         codec = sentencepiece_codec.Codec(model.read())
-    monkeypatch.setattr(codec, "merge", lambda text: (0,))
+    monkeypatch.setattr(codec, "merge", lambda text: bytes(4))
     with pytest.raises(ValueError, match="'word'"):
         codec.encode(["word"])
 
@@ -240,6 +251,40 @@ def test_quality_rejects_outliers(spark):
     assert {d for d, r in found.items() if not r.kept} == {900 + i for i in range(20)}
 
 
+def test_robust_distances_equal_a_dense_search(spark):
+    """Made-up statistics: 200 good documents and 165 bad ones, which lie together, in one group; a few rows in another."""
+    rng = np.random.default_rng(5)
+    good = rng.normal([5, 1.6, 0.2, 0.1], [0.5, 0.1, 0.1, 0.1], (200, 4))
+    x = np.vstack([good, rng.normal([8, 3.5, 4, 1], 0.1, (165, 4))])
+    rows = [("en", "a", *map(float, r)) for r in x] + [("en", "b", 1.0, 1.0, 1.0, 1.0)] * 3
+    names = [f"x{i}" for i in range(4)]
+    table = spark.createDataFrame(rows, ["lang", "source", *names])
+    found = {r.source: r for r in quality_rules.robust_centres(table, 4, steps=10).collect()}
+
+    def fit(some):
+        return some.mean(axis=0), np.cov(some.T, bias=True) + np.diag(np.square(quality_rules.FLOORS))
+
+    fits = []
+    for _ in range(100):
+        centre, spread = fit(x[rng.choice(len(x), 5, replace=False)])
+        for _ in range(30):
+            d2 = np.einsum("ij,ij->i", (x - centre) @ np.linalg.inv(spread), x - centre)
+            centre, spread = fit(x[d2 <= np.sort(d2)[(len(x) + 1) // 2 - 1]])
+        fits.append((np.linalg.slogdet(spread)[1], centre.tolist()))
+    best, centre = min(fits)
+    assert found["a"].log_det == pytest.approx(best, abs=0.02)
+    assert [found["a"][f"m{i}"] for i in range(4)] == pytest.approx(centre, abs=0.05)
+    assert [found["b"][f"m{i}"] for i in range(4)] == [1.0] * 4
+
+
+def test_junk_that_is_nearly_half_of_a_source_is_rejected(spark):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, rng.randint(60, 200)), "en", "a") for i in range(200)]
+    rows += [(i, " ".join("#$%&|<>*"[rng.randrange(8)] * 3 + rng.choice("abc") * 40 + str(i * j) for j in range(30)), "en", "a") for i in range(200, 370)]
+    found = by_id(quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {d for d, r in found.items() if r.kept} == set(range(200))
+
+
 def test_lines_of_many_sites_go(docs, texts):
     out = line_dedup.dedup_lines(docs, min_sites=8)
     found, rows = by_id(out), docs.collect()
