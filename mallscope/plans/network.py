@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mallscope.operators import graph
+from mallscope.operators import communities, graph
 from mallscope.operators import network as ops
 from mallscope.operators.stores import store_blocks_summary
 from mallscope.plans.tables import cleaned, raw
@@ -89,3 +89,8 @@ def anchor_distance(spark: SparkSession, root: str) -> DataFrame:
 def network_anchors(spark: SparkSession, root: str) -> DataFrame:
     """Stores by their central place in the co-visit network, beside the view by area."""
     return graph.network_anchors(edges(spark, root), store_summary(spark, root))
+
+
+def community_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Store communities at several levels, each merging those of the one below."""
+    return communities.community_hierarchy(edges(spark, root))
