@@ -4,27 +4,27 @@ Both jobs read a landing folder of footfall files as a stream, null missing
 tokens, drop rows without keys or with invalid dates (kept aside in a
 quarantine folder), count a re-sent row (identical in every column to an
 earlier one) once, and never drop a row for arriving late: there is no
-watermark, so late rows update the day or week they belong to.  Aggregates
-run in ``update`` mode into a keyed table (see :mod:`mallscope.streaming.upsert`);
+watermark, so late rows update the day or week they belong to.  Each
+micro-batch updates a keyed table (see :mod:`mallscope.streaming.upsert`);
 the checkpoint makes a restarted query resume from its last committed batch
 without loss or double counting.
 
-State holds the distinct rows seen (for exact re-send detection) and one
-aggregate per key; on a large deployment use the RocksDB state store
-provider, which keeps state on local disk of the executors rather than in
-memory.
+The rows seen, which exact detection of re-sent rows needs, lie in files beside
+the table rather than in a state store: a first delivery of years of rows is
+then aggregated like any batch, and no executor has to hold them in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mallscope.functions.dates import parse_day_first
 from mallscope.operators.cleaning import conform
-from mallscope.schemas import column_names
-from mallscope.streaming.upsert import read_latest, write_batch
+from mallscope.streaming.upsert import read_latest, rows_of_touched_keys, write_batch
 
 STORE_DAILY_KEYS = ["mall_id", "store_code", "date"]
 STORE_DAILY_SCHEMA = (
@@ -52,22 +52,25 @@ def _split(rows: DataFrame, keys: list[str]):
 
 
 def _start(
-    aggregated: DataFrame,
+    valid: DataFrame,
     quarantine: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool,
     keys: list[str],
     schema: str,
 ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both streams; ``totals`` makes the table's rows from all rows of some keys, the last of which is a date."""
+
     def trig(writer):
         return writer.trigger(availableNow=True) if available_now else writer
 
-    main = trig(
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/table")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir, keys, schema))
-    ).start()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = rows_of_touched_keys(batch, batch_id, table_dir, keys, keys[-1])
+        write_batch(totals(rows), batch_id, table_dir, keys, schema)
+
+    main = trig(valid.writeStream.option("checkpointLocation", f"{checkpoint_dir}/table").foreachBatch(update)).start()
     aside = trig(
         quarantine.writeStream.outputMode("append")
         .format("parquet")
@@ -88,14 +91,19 @@ def store_daily_footfall_stream(
     """Start the daily (mall, store, date) footfall table over a stream of fact_stores files."""
     rows = _source(spark, source, "fact_stores", files_per_batch)
     valid, aside = _split(rows, ["mall_id", "store_code"])
-    distinct = valid.dropDuplicates(column_names("fact_stores"))
-    daily = distinct.groupBy("mall_id", "store_code", F.col("day").alias("date")).agg(
-        F.sum("people_in").alias("people_in"),
-        F.sum("people_window_flow").alias("window_flow"),
-        F.size(F.collect_set("block_id")).cast("bigint").alias("blocks"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    return _start(daily, aside, table_dir, checkpoint_dir, available_now, STORE_DAILY_KEYS, STORE_DAILY_SCHEMA)
+    # The date text counts when rows are compared: 1/2/2023 and 01/02/2023 make two rows of one day.
+    valid = valid.withColumnsRenamed({"date": "date_text", "day": "date"})
+
+    def daily(rows: DataFrame) -> DataFrame:
+        # Copies are gone before rows meet by key, so a row that was re-sent very often makes no large task.
+        return rows.dropDuplicates().repartition(*STORE_DAILY_KEYS).groupBy(*STORE_DAILY_KEYS).agg(
+            F.sum("people_in").alias("people_in"),
+            F.sum("people_window_flow").alias("window_flow"),
+            F.count_distinct("block_id").alias("blocks"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+
+    return _start(valid, aside, daily, table_dir, checkpoint_dir, available_now, STORE_DAILY_KEYS, STORE_DAILY_SCHEMA)
 
 
 def mall_weekly_footfall_stream(
@@ -112,13 +120,16 @@ def mall_weekly_footfall_stream(
     """
     rows = _source(spark, source, "fact_malls", files_per_batch)
     valid, aside = _split(rows, ["mall_id"])
-    distinct = valid.dropDuplicates(column_names("fact_malls"))
-    weekly = distinct.groupBy("mall_id", F.trunc("day", "week").alias("week_start")).agg(
-        F.sum("people_in").alias("people_in"),
-        F.size(F.collect_set("day")).cast("bigint").alias("days"),
-        F.avg("average_dwell_time").alias("avg_dwell_time"),
-    )
-    return _start(weekly, aside, table_dir, checkpoint_dir, available_now, MALL_WEEKLY_KEYS, MALL_WEEKLY_SCHEMA)
+    valid = valid.withColumn("week_start", F.trunc("day", "week"))
+
+    def weekly(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates().groupBy(*MALL_WEEKLY_KEYS).agg(
+            F.sum("people_in").alias("people_in"),
+            F.count_distinct("day").alias("days"),
+            F.avg("average_dwell_time").alias("avg_dwell_time"),
+        )
+
+    return _start(valid, aside, weekly, table_dir, checkpoint_dir, available_now, MALL_WEEKLY_KEYS, MALL_WEEKLY_SCHEMA)
 
 
 def store_daily_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from mallscope.plans.oracle import reference_sql
 from mallscope.plans.streams import run_to_end
-from mallscope.schemas import TABLE_NAMES
+from mallscope.schemas import TABLE_NAMES, TABLES
 from mallscope.streaming.footfall import (
     mall_weekly_footfall_stream,
     mall_weekly_table,
@@ -81,3 +81,21 @@ def test_daily_store_stream_survives_restart_and_equals_batch(spark, data_dir, s
     run_to_end(stream(spark, f"{landing}/*.parquet", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=1))
     got = [tuple(r) for r in store_daily_table(spark, f"{scratch}/table").collect()]
     assert_same_rows(got, _expected(root, "stream_store_daily_footfall"))
+
+
+def test_streams_keep_no_rows_in_memory_between_batches(spark, scratch):
+    """Made-up deliveries: a re-sent row, a late row and a new unit of the same day come in later batches."""
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    names = [name for name, _ in TABLES["fact_stores"]]
+    first = {"date": "1/2/2023", "mall_id": 1, "store_code": 7, "block_id": 5, "people_in": 10}
+    batches = [[first, first], [first, first | {"date": "3/1/2023"}], [first | {"block_id": 6, "people_in": 4}]]
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], ", ".join(f"{n} {t}" for n, t in TABLES["fact_stores"]))
+        pq.write_table(table.toArrow(), f"{scratch}/landing/part-{i}.parquet")
+    queries = store_daily_footfall_stream(spark, f"{scratch}/landing/*.parquet", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=1)
+    run_to_end(queries)
+    assert not any(progress.stateOperators for progress in queries[0].recentProgress)
+    got = sorted((str(r.date), r.people_in, r.window_flow, r.blocks, r.rows) for r in store_daily_table(spark, f"{scratch}/table").collect())
+    assert got == [("2023-01-03", 10, None, 1, 1), ("2023-02-01", 14, None, 2, 2)]
