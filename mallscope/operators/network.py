@@ -104,6 +104,7 @@ def betweenness_centrality(edges: DataFrame, pairs_at_once: int = 1_000_000_000)
         incident(edges).select(F.col("store_code").alias("v"), F.col("partner").alias("w"))
     )
     vertices = _checkpointed(adj.select("v").distinct())
+    adj = adj.hint("merge")
     batches = 1 + vertices.count() ** 2 // pairs_at_once
     sums = vertices.select("v", F.lit(0.0).alias("delta"))
     for batch in range(batches):
@@ -123,7 +124,8 @@ def _dependencies(adj: DataFrame, sources: DataFrame) -> DataFrame:
     lies at level d - 1, d or d + 1, so new vertices are found by an anti-join
     with the last two levels only.  Backward: dependencies flow from level
     d + 1 to level d by a join on the adjacency list.  Each level is
-    checkpointed.
+    checkpointed.  All joins are sort-merge joins: broadcasts in every level
+    would send the graph through Spark's driver again and again.
     """
     levels = [_checkpointed(sources.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")))]
     while True:
@@ -133,7 +135,7 @@ def _dependencies(adj: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.sum("sigma").alias("sigma"))
         )
         for seen in levels[-2:]:
-            step = step.join(seen.select("s", "v"), ["s", "v"], "left_anti")
+            step = step.join(seen.select("s", "v").hint("merge"), ["s", "v"], "left_anti")
         step = _checkpointed(step)
         if step.isEmpty():
             break
@@ -152,7 +154,7 @@ def _dependencies(adj: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.sum("c").alias("c"))
         )
         dependency = _checkpointed(
-            level.join(pulled, ["s", "v"], "left").select(
+            level.join(pulled.hint("merge"), ["s", "v"], "left").select(
                 "s", "v", (F.col("sigma") * F.coalesce(F.col("c"), F.lit(0.0))).alias("delta"), "sigma"
             )
         )
@@ -170,6 +172,7 @@ def store_communities(edges: DataFrame, rounds: int = 10) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     adj = _checkpointed(incident(edges))
     labels = _checkpointed(adj.select("store_code").distinct().withColumn("label", F.col("store_code")))
+    adj = adj.hint("merge")  # no round sends a copy of the labels through Spark's driver
     for _ in range(rounds):
         votes = (
             adj.join(labels.select(F.col("store_code").alias("partner"), "label"), "partner")
@@ -182,7 +185,7 @@ def store_communities(edges: DataFrame, rounds: int = 10) -> DataFrame:
             ).select("store_code", (-F.col("best.neg")).alias("label"))
         )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         "store_code", F.col("label").alias("community"), "community_size"
     )
 

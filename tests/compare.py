@@ -46,3 +46,8 @@ def assert_same_rows(actual, expected, columns=None) -> None:
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y), f"row width differs: {x} vs {y}"
         assert all(_close(p, q) for p, q in zip(x, y)), f"row {i} differs ({columns}):\n  spark:  {x}\n  duckdb: {y}"
+
+
+def broadcast_joins(df) -> int:
+    """Joins for which the plan of ``df`` copies one side to every task."""
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")

@@ -6,8 +6,10 @@ from collections import defaultdict, deque
 
 import pytest
 
+from mallscope.operators import network as operators
 from mallscope.operators.network import betweenness_centrality, covisit_edges, store_communities
 from mallscope.plans import network
+from tests.compare import broadcast_joins
 
 
 def brute_betweenness(edges):
@@ -99,3 +101,12 @@ def test_label_propagation_ties_go_to_smallest_label(spark):
     edges = spark.createDataFrame([(1, 2, 3), (2, 3, 3)], "src bigint, dst bigint, weight bigint")
     got = {r.store_code: r.community for r in store_communities(edges, rounds=1).collect()}
     assert got == {1: 2, 2: 1, 3: 2}
+
+
+@pytest.mark.parametrize("measure", [betweenness_centrality, store_communities])
+def test_rounds_broadcast_nothing(spark, monkeypatch, measure):
+    edges = spark.range(1, 4).selectExpr("id AS src", "id + 1 AS dst", "5L AS weight")  # of known, small size
+    found, keep = [], operators._checkpointed
+    monkeypatch.setattr(operators, "_checkpointed", lambda df: found.append(broadcast_joins(df)) or keep(df))
+    found.append(broadcast_joins(measure(edges)))
+    assert len(found) > 5 and not any(found)
