@@ -19,8 +19,9 @@ def _moves(ways: DataFrame, placed: DataFrame, total: float) -> DataFrame:
     """Each node's best move to a neighbouring community, if modularity rises: ``(node, s, c, to, gain, to_sum)``."""
     sums = placed.groupBy("c").agg(F.sum("s").alias("c_sum"))
     partner = placed.select(F.col("node").alias("partner"), F.col("c").alias("to"))
-    near = ways.join(partner, "partner").groupBy("node", "to").agg(F.sum("weight").alias("k"))
-    offers = near.join(placed.join(sums, "c"), "node").join(sums.select(F.col("c").alias("to"), F.col("c_sum").alias("to_sum")), "to")
+    near = ways.join(partner.hint("merge"), "partner").groupBy("node", "to").agg(F.sum("weight").alias("k"))
+    offers = near.join(placed.join(sums.hint("merge"), "c").hint("merge"), "node")
+    offers = offers.join(sums.select(F.col("c").alias("to"), F.col("c_sum").alias("to_sum")).hint("merge"), "to")
     value = F.col("k") / total - F.col("s") * F.col("to_sum") / (2 * total**2)
     other = F.when(F.col("to") != F.col("c"), F.struct(value.alias("value"), "to_sum", (-F.col("to")).alias("minus")))
     inside = F.coalesce(F.sum(F.when(F.col("to") == F.col("c"), F.col("k"))), F.lit(0.0))
@@ -41,9 +42,10 @@ def _together(moves: DataFrame, total: float) -> DataFrame:
     key = F.struct("gain", "to_sum", "node")
     gives = moves.groupBy("c").agg(F.max(key).alias("gives"))
     takes = moves.groupBy(F.col("to").alias("c")).agg(F.max(key).alias("takes"))
-    roles = gives.join(takes, "c", "full").select("c", F.coalesce(F.col("takes") > F.col("gives"), F.col("gives").isNull()).alias("taker"))
+    roles = gives.join(takes.hint("merge"), "c", "full").select("c", F.coalesce(F.col("takes") > F.col("gives"), F.col("gives").isNull()).alias("taker"))
     taker = roles.where("taker").select(F.col("c").alias("to"))
-    ready = moves.join(roles.where("not taker").select("c"), "c", "left_semi").join(taker, "to", "left_semi")
+    ready = moves.join(roles.where("not taker").select("c").hint("merge"), "c", "left_semi")
+    ready = ready.join(taker.hint("merge"), "to", "left_semi")
 
     def before(community: str):
         better = Window.partitionBy(community).orderBy(F.desc("gain"), F.desc("to_sum"), F.desc("node"))
@@ -57,10 +59,10 @@ def _settled(ways: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """``(node, s, community)`` once no node's move raises modularity; a community is named by its smallest node."""
     placed = nodes.withColumn("c", F.col("node"))
     while not (moves := _moves(ways, placed, total).transform(written)).isEmpty():
-        moved = placed.join(_together(moves, total), "node", "left")
+        moved = placed.join(_together(moves, total).hint("merge"), "node", "left")
         placed = moved.select("node", "s", F.coalesce("to", "c").alias("c")).transform(written)
     names = placed.groupBy("c").agg(F.min("node").alias("community"))
-    return placed.join(names, "c").select("node", "s", "community").transform(written)
+    return placed.join(names.hint("merge"), "c").select("node", "s", "community").transform(written)
 
 
 def community_hierarchy(edges: DataFrame) -> DataFrame:
@@ -85,9 +87,9 @@ def community_hierarchy(edges: DataFrame) -> DataFrame:
         if levels and size == below:
             return reduce(DataFrame.unionByName, levels)
         names = settled.select("node", "community")
-        stores = stores.join(names, "node").select("store_code", F.col("community").alias("node")).transform(written)
+        stores = stores.join(names.hint("merge"), "node").select("store_code", F.col("community").alias("node")).transform(written)
         ends = names.select(F.col("node").alias("partner"), F.col("community").alias("b"))
-        between = ways.join(names, "node").join(ends, "partner").where("community != b")
+        between = ways.join(names.hint("merge"), "node").join(ends.hint("merge"), "partner").where("community != b")
         ways = between.groupBy(F.col("community").alias("node"), F.col("b").alias("partner")).agg(F.sum("weight").alias("weight"))
         ways = ways.transform(written)
         crossing = ways.agg(F.sum("weight")).first()[0] or 0.0

@@ -5,6 +5,8 @@ edges with visits (``weight > 0``) count here.  Each algorithm runs in rounds
 of joins and aggregates over the whole edge list, and a table written to
 the session's shared folder ends each round.  Sums and minima are taken before
 each shuffle, so a store with very many partners sends few rows per task.
+Joins are sort-merge joins: a broadcast in every round would send the network
+through Spark's driver again and again.
 """
 
 from __future__ import annotations
@@ -36,15 +38,15 @@ def triangles(edges: DataFrame) -> DataFrame:
     edges that leave it, so a store with very many partners makes no large group.
     """
     degree = incident(edges).groupBy("store_code").agg(F.count(F.lit(1)).alias("degree")).transform(written)
-    end = lambda name: degree.select(F.col("store_code").alias(name), F.struct("degree", "store_code").alias(f"rank_{name}"))
+    end = lambda name: degree.select(F.col("store_code").alias(name), F.struct("degree", "store_code").alias(f"rank_{name}")).hint("merge")
     ranked = edges.join(end("src"), "src").join(end("dst"), "dst")
     first = F.col("rank_src") < F.col("rank_dst")
     leaving = ranked.select(
         F.when(first, F.col("src")).otherwise(F.col("dst")).alias("a"),
         F.when(first, F.col("dst")).otherwise(F.col("src")).alias("b"),
     ).transform(written)
-    pairs = leaving.join(leaving.select("a", F.col("b").alias("c")), "a").where("b < c")
-    closing = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
+    pairs = leaving.join(leaving.select("a", F.col("b").alias("c")).hint("merge"), "a").where("b < c")
+    closing = edges.select(F.col("src").alias("b"), F.col("dst").alias("c")).hint("merge")
     corners = F.array_sort(F.array("a", "b", "c"))
     return pairs.join(closing, ["b", "c"], "left_semi").select(*[corners[i].alias(n) for i, n in enumerate("xyz")])
 
@@ -65,7 +67,8 @@ def edge_tightness(edges: DataFrame) -> DataFrame:
     while True:
         found = corners
         for a, b in sides:
-            found = found.join(values.select(F.col("src").alias(a), F.col("dst").alias(b), F.col("h").alias(a + b)), [a, b])
+            known = values.select(F.col("src").alias(a), F.col("dst").alias(b), F.col("h").alias(a + b))
+            found = found.join(known.hint("merge"), [a, b])
         offers = F.explode(
             F.array(
                 F.struct(F.col("x").alias("src"), F.col("y").alias("dst"), F.least("xz", "yz").alias("offer")),
@@ -77,12 +80,12 @@ def edge_tightness(edges: DataFrame) -> DataFrame:
         falling = Window.partitionBy("src", "dst").orderBy(F.desc("offer")).rowsBetween(Window.unboundedPreceding, 0)
         reached = counted.withColumn("reached", F.least("offer", F.sum("n").over(falling)))
         taken = reached.groupBy("src", "dst").agg(F.max("reached").alias("taken"))
-        changed = values.join(taken, ["src", "dst"]).select("src", "dst", "h", F.least("h", "taken").alias("new")).transform(written)
+        changed = values.join(taken.hint("merge"), ["src", "dst"]).select("src", "dst", "h", F.least("h", "taken").alias("new")).transform(written)
         values = changed.select("src", "dst", F.col("new").alias("h"))
         if changed.where("new < h").isEmpty():
             break
     tightness = (F.coalesce("h", F.lit(0)) + 2).cast("int").alias("tightness")
-    return edges.join(values, ["src", "dst"], "left").select("src", "dst", tightness)
+    return edges.join(values.hint("merge"), ["src", "dst"], "left").select("src", "dst", tightness)
 
 
 def components(links: DataFrame, groups: list[str]) -> DataFrame:
@@ -101,14 +104,14 @@ def components(links: DataFrame, groups: list[str]) -> DataFrame:
         up = both(live).groupBy(*groups, "a").agg(F.min("b").alias("b")).select(*groups, "a", F.least("a", "b").alias("up")).transform(written)
         while True:
             above = up.select(*groups, F.col("a").alias("up"), F.col("up").alias("top"))
-            higher = up.join(above, [*groups, "up"]).select(*groups, "a", "up", "top").transform(written)
+            higher = up.join(above.hint("merge"), [*groups, "up"]).select(*groups, "a", "up", "top").transform(written)
             up = higher.select(*groups, "a", F.col("top").alias("up"))
             if higher.where("top < up").isEmpty():
                 break
-        joined = nodes.join(up.withColumnRenamed("a", "root"), [*groups, "root"], "left")
+        joined = nodes.join(up.withColumnRenamed("a", "root").hint("merge"), [*groups, "root"], "left")
         nodes = joined.select(*groups, "node", F.coalesce("up", "root").alias("root")).transform(written)
-        moved = live.join(up, [*groups, "a"]).select(*groups, F.col("up").alias("a"), "b")
-        moved = moved.join(up.select(*groups, F.col("a").alias("b"), "up"), [*groups, "b"]).select(*groups, "a", F.col("up").alias("b"))
+        moved = live.join(up.hint("merge"), [*groups, "a"]).select(*groups, F.col("up").alias("a"), "b")
+        moved = moved.join(up.select(*groups, F.col("a").alias("b"), "up").hint("merge"), [*groups, "b"]).select(*groups, "a", F.col("up").alias("b"))
         live = moved.where("a != b").distinct().transform(written)
     return nodes
 
@@ -129,8 +132,8 @@ def synergy_groups(edges: DataFrame) -> DataFrame:
     nodes = components(links, ["tightness"])
     sizes = nodes.groupBy("tightness", "root").agg(F.count(F.lit(1)).alias("group_size"))
     return (
-        tight.join(nodes.withColumnRenamed("node", "src"), ["tightness", "src"])
-        .join(sizes, ["tightness", "root"])
+        tight.join(nodes.withColumnRenamed("node", "src").hint("merge"), ["tightness", "src"])
+        .join(sizes.hint("merge"), ["tightness", "root"])
         .select("src", "dst", "tightness", F.col("root").alias("group_id"), "group_size")
     )
 
@@ -150,19 +153,19 @@ def anchor_distance(edges: DataFrame, store_summary: DataFrame, min_gla: float =
     moved = stores.where(F.col("gla") >= min_gla).select("store_code", F.lit(0.0).alias("distance"), F.col("store_code").alias("anchor"))
     known = moved = moved.transform(written)
     while not moved.isEmpty():
-        offers = moved.join(ways, "store_code").select(
+        offers = moved.join(ways.hint("merge"), "store_code").select(
             F.col("partner").alias("store_code"), (F.col("distance") + F.col("length")).alias("distance"), "anchor"
         )
         # One row per store and anchor at most, however many partners make an offer.
         offers = known.unionByName(offers).groupBy("store_code", "anchor").agg(F.min("distance").alias("distance")).transform(written)
         least = offers.groupBy("store_code").agg(F.min("distance").alias("least"))
-        near = offers.join(least, "store_code").where(F.col("distance") <= F.col("least") * (1 + TIE))
+        near = offers.join(least.hint("merge"), "store_code").where(F.col("distance") <= F.col("least") * (1 + TIE))
         best = near.groupBy("store_code").agg(F.min("least").alias("distance"), F.min("anchor").alias("anchor"))
         before = known.select("store_code", F.col("distance").alias("old"), F.col("anchor").alias("old_anchor"))
         nearer = F.col("old").isNull() | (F.col("distance") < F.col("old") * (1 - TIE)) | (F.col("anchor") < F.col("old_anchor"))
-        after = best.join(before, "store_code", "left").withColumn("nearer", nearer).transform(written)
+        after = best.join(before.hint("merge"), "store_code", "left").withColumn("nearer", nearer).transform(written)
         known, moved = (df.select("store_code", "distance", "anchor") for df in (after, after.where("nearer")))
-    return stores.join(known, "store_code", "left").select(
+    return stores.join(known.hint("merge"), "store_code", "left").select(
         "store_code", "mall_id", "distance", F.col("anchor").alias("anchor_code")
     )
 
@@ -186,7 +189,7 @@ def network_anchors(
     edges = visited(edges)
     ways = incident(edges)
     strength = ways.groupBy("store_code").agg(F.sum("weight").alias("strength")).transform(written)
-    shares = ways.join(strength.withColumnsRenamed({"store_code": "partner", "strength": "s"}), "partner").select(
+    shares = ways.join(strength.withColumnsRenamed({"store_code": "partner", "strength": "s"}).hint("merge"), "partner").select(
         "store_code", "partner", (damping * F.col("weight") / F.col("s")).alias("share")
     ).transform(written)
     home = store_home(store_summary).select("store_code", "mall_id", "gla")
@@ -198,12 +201,12 @@ def network_anchors(
     rate, weight = damping / (1 + sqrt(1 - damping**2)), 1.0
     for step in range(ceil(log(precision) / log(rate))):
         weight = 1.0 if step == 0 else 1 / (1 - damping**2 / 2) if step == 1 else 1 / (1 - damping**2 * weight / 4)
-        given = shares.join(scores.select(F.col("store_code").alias("partner"), "score"), "partner")
+        given = shares.join(scores.select(F.col("store_code").alias("partner"), "score").hint("merge"), "partner")
         given = given.groupBy("store_code").agg(F.sum(F.col("share") * F.col("score")).alias("given"))
         new = F.lit(weight) * (F.col("given") + base - F.col("last")) + F.col("last")
-        scores = scores.join(given, "store_code").select("store_code", new.alias("new"), F.col("score").alias("last"))
+        scores = scores.join(given.hint("merge"), "store_code").select("store_code", new.alias("new"), F.col("score").alias("last"))
         scores = scores.withColumnRenamed("new", "score").transform(written)
-    ranked = stores.join(scores.select("store_code", "score"), "store_code", "left").select(
+    ranked = stores.join(scores.select("store_code", "score").hint("merge"), "store_code", "left").select(
         "store_code", "mall_id", F.coalesce("score", F.lit(base)).alias("score"), (F.col("gla") >= min_gla).alias("large")
     )
     rank = F.row_number().over(Window.partitionBy("mall_id").orderBy(F.desc("score"), "store_code"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from mallscope.operators import graph
+from tests.compare import broadcast_joins
 
 SUMMARY = "mall_id long, store_code long, gla double, retailer_code long, bl1_label string, bl2_label string, bl3_label string"
 
@@ -113,3 +114,11 @@ def test_networks_without_edges(spark):
     edges, summary = spark.createDataFrame([], "src long, dst long, weight long"), spark.createDataFrame([], SUMMARY)
     assert graph.synergy_groups(edges).isEmpty() and graph.anchor_distance(edges, summary).isEmpty()
     assert graph.network_anchors(edges, summary).isEmpty()
+
+
+def test_rounds_of_synergy_groups_broadcast_nothing(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2, 5), (2, 3, 5), (1, 3, 5), (3, 4, 5)], "src long, dst long, weight long")
+    found, keep = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df: found.append(broadcast_joins(df)) or keep(df))
+    found.append(broadcast_joins(graph.synergy_groups(edges)))
+    assert len(found) > 5 and not any(found)
