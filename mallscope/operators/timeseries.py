@@ -69,13 +69,15 @@ def acf_pacf(
     stats = pts.groupBy(*series_keys).agg(
         F.count(F.lit(1)).alias("__n"), F.avg("__x").alias("__mean"), (F.min("__x") < F.max("__x")).alias("__varies")
     )
+    # All joins are sort-merge joins by series: nothing that grows with the
+    # number of series is collected by Spark's driver for a broadcast.
     stats = stats.withColumn(
         "__L",
         F.least(F.ceil(F.lit(10.0) * F.log10(F.col("__n").cast("double"))), F.floor(F.col("__n") / 2)).cast("int"),
     )
     w = Window.partitionBy(*series_keys).orderBy(time)
     dev = (
-        pts.join(stats, series_keys)
+        pts.join(stats.hint("merge"), series_keys)
         .select(
             *series_keys,
             (F.row_number().over(w) - 1).alias("__pos"),
@@ -92,14 +94,14 @@ def acf_pacf(
     ).withColumn("__pos2", F.col("__pos") + F.col("lag"))
     later = dev.select(*series_keys, F.col("__pos").alias("__pos2"), F.col("__d").alias("__d2"))
     sums = (
-        shifted.join(later, [*series_keys, "__pos2"])
+        shifted.join(later.hint("merge"), [*series_keys, "__pos2"])
         .groupBy(*series_keys, "lag")
         .agg(F.sum(F.col("__d") * F.col("__d2")).alias("__s"))
     )
     zero = sums.where(F.col("lag") == 0).select(*series_keys, F.col("__s").alias("__s0"))
     acf = (
-        sums.join(zero, series_keys)
-        .join(stats, series_keys)
+        sums.join(zero.hint("merge"), series_keys)
+        .join(stats.hint("merge"), series_keys)
         .select(
             *series_keys,
             F.col("lag").cast("int").alias("lag"),
@@ -134,7 +136,7 @@ def acf_pacf(
         *series_keys, F.posexplode(F.expr(_DURBIN_LEVINSON)).alias("lag", "pacf")
     )
     # A series without variance has no acf beyond lag 0, and so no pacf.
-    return acf.join(pacf, [*series_keys, "lag"]).select(
+    return acf.join(pacf.hint("merge"), [*series_keys, "lag"]).select(
         *keys, "lag", "acf", F.when(F.col("acf").isNotNull(), F.col("pacf")).alias("pacf"), "acf_band", "pacf_band"
     )
 

@@ -11,6 +11,7 @@ import pytest
 from mallscope.operators.timeseries import acf_pacf
 from mallscope.plans import footfall
 from mallscope.schemas import MISSING_TOKENS
+from tests.compare import broadcast_joins
 
 
 def numpy_acf_pacf(x: np.ndarray):
@@ -80,3 +81,8 @@ def test_per_mall_series_match_numpy(spark, data_dir):
         for lag, a, p in got:
             assert a == pytest.approx(acf[lag], abs=1e-9)
             assert p == pytest.approx(pacf[lag], abs=1e-9)
+
+
+def test_series_are_joined_without_broadcasts(spark):
+    df = spark.range(27).selectExpr("id % 3 AS m", "id AS t", "double(id * id % 7) AS x")  # of known, small size
+    assert broadcast_joins(acf_pacf(df, "t", "x", ["m"])) == 0
