@@ -17,7 +17,7 @@ from mallscope.operators.common import attach_single_row
 from mallscope.operators.tables import column_kinds
 from mallscope.schemas import TABLE_NAMES, TABLES, column_names
 from mallscope.session import shared_dir
-from mallscope.sources.csv import csv_scan
+from mallscope.sources.csv import csv_scan, lines_are_rows
 from mallscope.sources.layers import new_version_id, publish_table, read_intermediate
 from mallscope.sources.raw import read_raw
 from mallscope.plans.tables import cleaned, raw
@@ -112,10 +112,11 @@ def csv_to_intermediate(spark: SparkSession, csv_dir: str, out_dir: str | None =
     """Clean the seven extracts as delivered, in CSV, into the intermediate layer and report what each column holds.
 
     ``<csv_dir>/<table>_v1.csv`` is a Latin-1 file or a folder of such files,
-    with quoted text that may span lines.  Since a file that may hold line
-    breaks can't be split, deliver large extracts as several files: each is
-    read by a task of its own.  Rows may lack their last fields; a row longer
-    than the header fails the job.
+    with quoted text that may span lines.  Tables without such text are split
+    among tasks however large their files are.  A file of a table with line
+    breaks in its text is read by one task, so deliver it as several files if
+    it is large.  Rows may lack their last fields; a row longer than the header
+    fails the job.
 
     Types are inferred from all values and reported; tables are cleaned and
     written under their declared types as by :func:`raw_to_intermediate`, but a
@@ -126,7 +127,8 @@ def csv_to_intermediate(spark: SparkSession, csv_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or default_intermediate_dir(spark)
     version = new_version_id()
-    read = {t: csv_scan(spark, f"{csv_dir.rstrip('/')}/{t}_v1.csv", multiline=True) for t in TABLE_NAMES}
+    paths = {t: f"{csv_dir.rstrip('/')}/{t}_v1.csv" for t in TABLE_NAMES}
+    read = {t: csv_scan(spark, path, multiline=not lines_are_rows(spark, path)) for t, path in paths.items()}
     texts = {t: cleaning.conform(df, t, dict.fromkeys(column_names(t), "string")) for t, df in read.items()}
 
     def clean_table(table: str) -> list[tuple[str, int, str, str, int, int]]:

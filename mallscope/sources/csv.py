@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def lines_are_rows(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> bool:
+    """Whether no quoted text of an extract spans lines, so that many tasks can read one file.
+
+    A row that spans lines leaves an odd number of quotes on its first line.
+    Lines of blanks count as well, since Spark would skip them.  This looks at
+    every line, in as many tasks as the files allow.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.option("encoding", encoding).text(path)
+    return lines.where((quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")).isEmpty()
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -21,7 +34,8 @@ def csv_scan(
     """Read a delimited extract as all-text columns.
 
     ``multiline`` allows quoted newlines but stops Spark from splitting a
-    file across tasks, so it is off unless a feed needs it.  A row shorter than
+    file across tasks, so it is off unless a feed needs it (see
+    :func:`lines_are_rows`).  A row shorter than
     the header is padded with NULL; a wider one fails the read.
     """
     reader = (

@@ -11,7 +11,7 @@ from mallscope.operators.cleaning import clean
 from mallscope.operators.tables import column_kinds, infer_types
 from mallscope.plans.jobs import csv_to_intermediate
 from mallscope.schemas import TABLE_NAMES, column_names
-from mallscope.sources.csv import csv_scan
+from mallscope.sources.csv import csv_scan, lines_are_rows
 from mallscope.sources.layers import read_intermediate
 from mallscope.sources.raw import read_raw
 from tests.compare import assert_same_rows
@@ -73,6 +73,34 @@ def test_csv_job_reads_short_rows_line_breaks_and_long_numbers(spark, scratch):
         csv_to_intermediate(spark, scratch, f"{scratch}/out")
 
 
+def test_large_files_without_line_breaks_are_split(spark, scratch):
+    """Made-up extracts of 4,000 visits in one file, of which each task may read 10 kB."""
+    for table in TABLE_NAMES:
+        names = column_names(table)
+        rows = [",".join(names), ",".join("1" for _ in names)]
+        if table == "cross_visits":
+            rows += [f'{i},"{i + 1}",5' for i in range(2, 4001)]
+        with open(os.path.join(scratch, f"{table}_v1.csv"), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    path = os.path.join(scratch, "cross_visits_v1.csv")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert lines_are_rows(spark, path)
+        report = {(r.table_name, r.column_position): r for r in csv_to_intermediate(spark, scratch, f"{scratch}/out").collect()}
+        scan = csv_scan(spark, path, multiline=not lines_are_rows(spark, path))
+        assert scan.rdd.getNumPartitions() > 3
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tuple(report["cross_visits", 2])[3:] == ("integer", 4000, 4000)
+    with open(path, "a") as fh:
+        fh.write('7,"8\n",9\n')
+    assert not lines_are_rows(spark, path)
+
+
 def test_kinds_of_columns(spark):
     rows = [("7", "1.", None, "x", "9" * 40, "-1"), (None, "2e5", None, "1", "2", "+3")]  # made up
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
