@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -339,6 +341,71 @@ def test_url_model_tells_digits_apart_by_distant_characters(spark):
     assert len(free) == 400 and np.mean([(r.verdict == "allow") == (r.path in good) for r in free]) > 0.9
 
 
+def url_scores(found) -> dict[tuple[str, str], float]:
+    """Scores of all URLs in ``found``, with every context counted in plain dictionaries."""
+    rules = {(r.host, r.path): r.verdict for r in found if r.rule}
+    urls = {(r.host, r.path): f"^{r.host}{r.path}" for r in found}
+    longest = sum(len(x) - 1 for x in urls.values()).bit_length()
+    seen = {"allow": defaultdict(Counter), "block": defaultdict(Counter)}
+    for (host, path), text in urls.items():
+        signed = int.from_bytes(xxhash.xxh64_digest(path, xxhash.xxh64_intdigest(host, 42)), "big", signed=True)
+        if (host, path) in rules and signed % 5:
+            for at in range(1, len(text)):
+                for start in range(max(0, at - longest), at + 1):
+                    seen[rules[host, path]][text[start:at]][text[at]] += 1
+
+    def log_p(verdict: str, text: str, at: int) -> float:
+        p = 1 / 256
+        for start in range(at, max(0, at - longest) - 1, -1):
+            if sum(seen[x][text[start:at]].total() for x in seen) < 4:
+                break
+            after = seen[verdict][text[start:at]]
+            if after:
+                p = (after[text[at]] + len(after) * p) / (after.total() + len(after))
+        return math.log(p)
+
+    def score(text: str) -> float:
+        places = range(1, len(text)) or [0]  # an empty URL has only its start mark
+        return sum(log_p("allow", text, at) - log_p("block", text, at) for at in places) / len(places)
+
+    return {url: score(text) for url, text in urls.items()}
+
+
+def some_urls(n: int) -> list[str]:
+    """Made-up addresses in few folders of few hosts, most of them with a page name of their own."""
+    rng = random.Random(8)
+    hosts = [f"{sentence(rng, 1)}.{end}" for end in ("com", "net", "org", "example.org") for _ in range(10)]
+    return [f"http://{rng.choice(hosts)}/{rng.choice(('de', 'fr', 'es', 'é^'))}/{sentence(rng, rng.randint(0, 2))}" for _ in range(n)]
+
+
+@pytest.mark.parametrize("common", [5, 200, 2000, 10**9])
+def test_url_scores_equal_brute_force(spark, monkeypatch, common):
+    """However many contexts are counted in the table of common ones."""
+    monkeypatch.setattr(url_filter, "COMMON", common)
+    monkeypatch.setattr(url_filter, "TASK", 5000)
+    df = spark.createDataFrame(list(enumerate([*some_urls(800), None, "http://", "http://x"])), "page_id long, url string")
+    found = url_filter.filter_urls(df).collect()
+    expected = url_scores(found)
+    assert len(found) == 803 and len({round(x, 6) for x in expected.values()}) > 500
+    assert [r.score for r in found] == pytest.approx([expected[r.host, r.path] for r in found], abs=1e-9)
+
+
+def test_url_models_shuffle_each_character_once(spark):
+    """Contexts of all lengths must not be written to disk for each character."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> dict[str, int]:
+        paths = disk.getAllFiles().mkString("\n").split("\n")
+        return {x: os.path.getsize(x) for x in paths if os.path.isfile(x)}
+
+    urls = some_urls(6000)
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    before = files()
+    assert url_filter.filter_urls(df).count() == len(urls)
+    written = sum(size for path, size in files().items() if path not in before)
+    assert written < 80 * sum(map(len, urls))
+
+
 def test_empty_tables(docs, spark, scratch):
     none = docs.limit(0)
     assert passage_dedup.remove_repeated_passages(none).count() == 0
