@@ -1,22 +1,20 @@
 """Collocations: phrases whose words stand together more often than their parts suggest, per language.
 
-Phrases are counted by weighted acyclic automata.  A shard sorts its phrases
-and builds an automaton from them word by word; automata of one range of the
-sorted phrases are united and their counts summed; and the counts of a
-phrase's parts come from composing an automaton of parts with one of counts.
+Phrases are counted by weighted acyclic automata.  A shard sorts the places
+where phrases start and builds automata from them, last words first; automata
+of one range of the sorted phrases are united and their counts summed; and the
+counts of a phrase's parts come from composing an automaton of parts with one
+of counts.
 Keys are tuples of a language and words, all as UTF-8 bytes.
 """
 
 from __future__ import annotations
 
 import pickle
-import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from heapq import merge
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +24,9 @@ from pyspark.sql import functions as F
 
 from mallscope.llm.common import materialised, work_dir
 
-#: Where a phrase can't continue: punctuation and line ends.
-BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]+")
-#: Phrase places that a task holds before it counts them and sends them on, and texts or phrases that it handles at once.
+#: Lower-cases A to Z and makes a full stop of all that a phrase can't cross: punctuation and line ends.
+PLAIN = bytes.maketrans(b",;:!?\x0A\x0B\x0C\x0D" + bytes(range(65, 91)), b"." * 9 + bytes(range(97, 123)))
+#: Places of phrases that a task holds before it counts them and sends them on, and texts that it handles at once.
 HELD, ROWS = 1_500_000, 500
 #: Phrase places per range to aim for, and most ranges.
 RANGE, RANGES = 500_000, 4096
@@ -38,6 +36,7 @@ BORDER_TEXTS = 1000
 FILTER_BITS = 1 << 28
 
 Key = tuple[bytes, ...]
+State = tuple[int, tuple[tuple[bytes, int], ...]]  # weight, and arcs with the words and numbers of the next states
 
 
 class Automaton:
@@ -45,19 +44,15 @@ class Automaton:
 
     def __init__(self, items: Iterable[tuple[Key, int]]):
         """Build from items in ascending order: once the next phrase leaves a branch, equal states are merged."""
-        self.states: list[tuple[int, tuple[tuple[bytes, int], ...]]] = []
-        known: dict[tuple, int] = {}
+        known: dict[State, int] = {}
         path: list[tuple[bytes, int, list]] = [(b"", 0, [])]  # word, weight and finished arcs
 
         def finish(depth: int) -> None:
             while len(path) > depth:
                 word, weight, arcs = path.pop()
-                state = (weight, tuple(arcs))
-                if state not in known:
-                    known[state] = len(self.states)
-                    self.states.append(state)
+                state = known.setdefault((weight, tuple(arcs)), len(known))
                 if path:
-                    path[-1][2].append((word, known[state]))
+                    path[-1][2].append((word, state))
 
         last: Key = ()
         for key, weight in items:
@@ -69,6 +64,24 @@ class Automaton:
             path[-1] = (path[-1][0], weight, path[-1][2])
             last = key
         finish(0)
+        self.states = list(known)
+
+    @classmethod
+    def of_levels(cls, levels: Iterable[tuple[Iterable[bytes], list[int], list[int], list[int]]]) -> Automaton:
+        """Build from the phrases' beginnings of each length, longest first, each length in ascending order.
+
+        A level has the last words, the weights, and where the longer ones
+        that continue each start and end in the level before.  The last level
+        is the empty phrase.
+        """
+        known: dict[State, int] = {}
+        arcs: list[tuple[bytes, int]] = []
+        for words, weights, starts, ends in levels:
+            states = [known.setdefault((n, tuple(arcs[a:b])), len(known)) for n, a, b in zip(weights, starts, ends)]
+            arcs = list(zip(words, states))
+        made = cls.__new__(cls)
+        made.states = list(known)
+        return made
 
     def items(self, state: int = -1, before: Key = ()) -> Iterator[tuple[Key, int]]:
         """All phrases with their counts, in ascending order."""
@@ -89,10 +102,30 @@ class Automaton:
                 yield from self.compose(counts, target, targets[word], (*before, word))
 
 
-def union(automata: Iterable[Automaton]) -> Iterator[tuple[Key, int]]:
-    """All phrases of several automata in ascending order, with their weights summed."""
-    for key, same in groupby(merge(*(x.items() for x in automata)), itemgetter(0)):
-        yield key, sum(weight for _, weight in same)
+def union(automata: Iterable[Automaton], least: int = 1) -> Iterator[tuple[Key, int]]:
+    """All phrases of several automata in ascending order, with their weights summed.
+
+    Where the sum is above zero but below ``least``, the phrase is left out
+    with all that continue it: they stand no more often.
+    """
+
+    def walk(together: list[tuple[list[State], tuple]], before: Key) -> Iterator[tuple[Key, int]]:
+        sums: dict[bytes, int] = {}
+        below: dict[bytes, list] = {}
+        for states, arcs in together:
+            for word, target in arcs:
+                weight, more = states[target]
+                sums[word] = sums.get(word, 0) + weight
+                if more:
+                    below.setdefault(word, []).append((states, more))
+        for word in sorted(w for w, n in sums.items() if n >= least or not n):
+            key = (*before, word)
+            if sums[word]:
+                yield key, sums[word]
+            if word in below:
+                yield from walk(below[word], key)
+
+    return walk([(x.states, x.states[-1][1]) for x in automata], ())
 
 
 def word_hashes(lang: bytes, words: Iterable[bytes]) -> np.ndarray:
@@ -146,7 +179,7 @@ class Numbers(dict):
 
 def words_and_breaks(texts: Iterable[bytes]) -> list[bytes]:
     """Words of all texts (A to Z lower-cased), with a full stop wherever a phrase can't continue."""
-    return BREAK.sub(b" . ", b".".join(texts).lower()).split()
+    return b".".join(texts).translate(PLAIN).replace(b".", b" . ").split()
 
 
 class Shard:
@@ -176,31 +209,68 @@ class Shard:
         self.keep(pair_hashes(hashes[at], hashes[at + 1]))
 
     def add_phrases(self, texts: list[bytes]) -> None:
-        """Note all places of phrases of two to four words in which every pair is frequent."""
+        """Note all places where phrases start, with up to four words as long as every pair is frequent."""
         ids, hashes = self.read(texts)
         fits = (ids[:-1] > 0) & (ids[1:] > 0)
         fits[fits] = self.held.has(pair_hashes(hashes[:-1][fits], hashes[1:][fits]))
-        at = np.flatnonzero(fits)
-        for size in (2, 3, 4):
-            found = np.full((len(at), 4), -1, np.int32)
-            found[:, :size] = ids[at[:, None] + np.arange(size)]
-            self.keep(found)
-            at = at[at + size - 1 < len(fits)]
-            at = at[fits[at + size - 1]]
-
-    def phrases(self) -> Iterator[tuple[Key, int]]:
-        """The phrases in ascending order, with the number of their places."""
-        words = sorted(self.numbers)
-        rank = np.full(len(words) + 1, -1, np.int32)  # the last one stands for no word
-        rank[np.fromiter(map(self.numbers.__getitem__, words), np.int32)] = np.arange(len(words))
-        found = rank[np.concatenate(self.places)]
-        found = found[np.lexsort(found.T[::-1])]
-        starts = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]).any(axis=1)][: len(found)])
-        counts = np.diff(np.r_[starts, len(found)])
-        for first in range(0, len(starts), ROWS):  # few at a time become Python objects
-            some = slice(first, first + ROWS)
-            for phrase, n in zip(found[starts[some]].tolist(), counts[some].tolist()):
-                yield (self.lang, *(words[i] for i in phrase if i >= 0)), n
+        at, fits, ids = np.flatnonzero(fits), np.r_[fits, False, False], np.r_[ids, np.zeros(2, np.int32)]
+        found = ids[at[:, None] + np.arange(4)]
+        third = fits[at + 1]
+        found[~third, 2] = found[~(third & fits[at + 2]), 3] = -1
+        self.keep(found)
+
+    def automata(self, borders: list[Key]) -> Iterator[tuple[int, Automaton]]:
+        """The phrases of two to four words with the number of their places: an automaton for each range they fall into."""
+        found, names = np.concatenate(self.places), list(self.numbers)
+        used = sorted(np.flatnonzero(np.bincount(found.ravel() + 1, minlength=1)[1:]).tolist(), key=names.__getitem__)
+        words = [names[i] for i in used]
+        rank = np.full(len(names) + 1, -1, np.int64)  # the last one stands for no word
+        rank[used] = np.arange(len(used))
+        pairs, rest = (rank[found[:, i]] * (1 << 32) + rank[found[:, i + 1]] for i in (0, 2))
+        order = np.lexsort((rest, pairs))
+        found, pairs = rank[found[order]].astype(np.int32), pairs[order]
+
+        # For each length: where its phrases start among the sorted places, their last words and numbers of places.
+        starts, last, counts = [], [], []
+        new = np.zeros(len(found), bool)
+        new[:1] = True
+        for column in found.T:
+            new[1:] |= column[1:] != column[:-1]
+            start = np.flatnonzero(new)
+            count = np.diff(start, append=len(found))
+            real = column[start] >= 0
+            starts.append(start[real])
+            last.append(column[starts[-1]])
+            counts.append(count[real])
+        inside = [
+            (np.searchsorted(longer, start), np.searchsorted(longer, start + n)) for start, n, longer in zip(starts, counts, starts[1:])
+        ]
+        inside.append((np.zeros(len(starts[3]), np.int64),) * 2)
+
+        first, end = bisect_left(borders, (self.lang,)), bisect_left(borders, (self.lang + b"\0",))
+        cuts = np.searchsorted(pairs[starts[1]], [_place(words, *border[1:]) for border in borders[first:end]])
+        cuts = [0, *cuts.tolist(), len(starts[1])]
+        for at, (low, high) in enumerate(zip(cuts, cuts[1:]), first):
+            if low == high:
+                continue
+            # The range's phrases of each length; its first and last single word may have more pairs in other ranges.
+            begin, stop = np.searchsorted(starts[0], starts[1][[low, high - 1]], "right")
+            parts = [slice(begin - 1, stop), slice(low, high)]
+            for a, b in inside[1:3]:
+                part = parts[-1]
+                parts.append(slice(a[part.start], b[part.stop - 1]) if part.start < part.stop else slice(0, 0))
+            levels = []
+            for size, part, longer in reversed(list(zip(range(4), parts, [*parts[1:], slice(0, 0)]))):
+                a, b = (np.clip(x[part], longer.start, longer.stop) - longer.start for x in inside[size])
+                weights = counts[size][part].tolist() if size else [0] * len(a)  # single words are counted elsewhere
+                levels.append((map(words.__getitem__, last[size][part].tolist()), weights, a.tolist(), b.tolist()))
+            yield at, Automaton.of_levels([*levels, ([self.lang], [0], [0], [len(a)]), ([b""], [0], [0], [1])])
+
+
+def _place(words: list[bytes], first: bytes, second: bytes) -> int:
+    """Number of the first pair of these sorted words that is no less than the given one."""
+    one = bisect_left(words, first)
+    return (one << 32) + (bisect_left(words, second) if words[one : one + 1] == [first] else 0)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
@@ -290,14 +360,14 @@ def _phrases(texts: DataFrame, held: Filter, borders: list[Key], least: int) ->
     """``(at, lang, phrase, n)`` of the phrases of two to four words that stand in all texts at least ``least`` times."""
 
     def send(shards: dict[bytes, Shard]) -> Iterator[pa.RecordBatch]:
-        items = chain.from_iterable(shards[lang].phrases() for lang in sorted(shards))
-        yield from _batch(((at, 0, automaton) for at, automaton in _sliced(items, borders)), SENT).to_batches()
+        for shard in shards.values():
+            yield from _batch(((at, 0, pickle.dumps(x)) for at, x in shard.automata(borders)), SENT).to_batches()
 
     schema = pa.schema([("at", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def unite(key: tuple, table: pa.Table) -> pa.Table:
-        summed = union(map(pickle.loads, table.column("automaton").to_pylist()))
-        return _batch(((key[0].as_py(), k[0].decode(), b" ".join(k[1:]).decode(), n) for k, n in summed if n >= least), schema)
+        summed = union(map(pickle.loads, table.column("automaton").to_pylist()), least)
+        return _batch(((key[0].as_py(), k[0].decode(), b" ".join(k[1:]).decode(), n) for k, n in summed), schema)
 
     sent = texts.mapInArrow(_scan(held, Shard.add_phrases, send), SENT_SQL).repartition(len(borders) + 1, "at")
     return sent.groupBy("at").applyInArrow(unite, "at int, lang string, phrase string, n long")

@@ -109,6 +109,47 @@ def test_automata_give_back_their_phrases():
     assert len(automata[0].states) < len(counts[0])  # equal endings are shared
 
 
+def test_rare_phrases_are_left_out_without_reading_what_continues_them():
+    """Uniting costs as much as the frequent phrases, not as all that were ever seen."""
+    counts = [{(b"a", b"b"): 3, (b"a", b"b", b"c"): 2, (b"a", b"d"): 1, (b"a", b"d", b"e"): 1}, {(b"a", b"b"): 2, (b"a", b"b", b"c"): 2}]
+    automata = [collocations.Automaton(sorted(c.items())) for c in counts]
+    read = []
+
+    class Watched(list):
+        def __getitem__(self, at):
+            read.append(super().__getitem__(at))
+            return read[-1]
+
+    automata[0].states = Watched(automata[0].states)
+    assert list(collocations.union(automata, 4)) == [((b"a", b"b"), 5), ((b"a", b"b", b"c"), 4)]
+    assert len(read) == 5  # the start, a, a b, a b c and a d, but not a d e
+
+
+def test_automata_of_a_shard_hold_its_phrases_by_range():
+    """Made-up texts; every pair counts as frequent."""
+
+    class Everything:
+        has = staticmethod(lambda hashes: np.ones(len(hashes), bool))
+
+    rng = random.Random(7)
+    texts = [b" ".join(rng.choices([b"a", b"b", b"B", b"c", b"d", b"x.", b", y"], k=rng.randrange(12))) for _ in range(300)]
+    expected = Counter()
+    for piece in re.split(rb"[.,]", b".".join(texts).lower()):
+        words = piece.split()
+        expected.update((b"en", *words[i : i + k]) for k in (2, 3, 4) for i in range(len(words) - k + 1))
+    borders = [(b"de", b"a", b"b"), (b"en", b"a", b"b"), (b"en", b"b", b"bb"), (b"en", b"bb", b"a")]
+    borders += [(b"en", b"zz", b"a"), (b"fr", b"a", b"a")]
+    shard = collocations.Shard(b"en", Everything)
+    for start in range(0, 300, 100):
+        shard.add_phrases(texts[start : start + 100])
+    found = {at: automaton for at, automaton in shard.automata(borders)}
+    assert sorted(found) == sorted({sum(b <= key for b in borders) for key in expected}) == [1, 2, 3, 4]
+    for at, automaton in found.items():
+        items = [(key, n) for key, n in sorted(expected.items()) if sum(b <= key for b in borders) == at]
+        assert list(automaton.items()) == items
+        assert len(automaton.states) == len(collocations.Automaton(items).states)  # equal endings are shared
+
+
 @pytest.mark.parametrize("held", [3_000_000, 200])
 def test_collocations_match_brute_force(spark, monkeypatch, held):
     """Made-up texts of few words, with one hot word and pair, odd white space, punctuation and missing values."""
